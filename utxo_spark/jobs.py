@@ -12,11 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from utxo_spark.operators import analytics as an
+from utxo_spark.operators import audit as au
 from utxo_spark.operators import canonical as can
-from utxo_spark.operators import flatten as fl
+from utxo_spark.operators import chain as ch
 from utxo_spark.operators import ledger as lg
+from utxo_spark.operators import reads as rd
 from utxo_spark.plans.index import Ledger
 from utxo_spark.sources import block_docs as bd
+from utxo_spark.sources import node_replies as nr
 
 
 def table_path(root: str, name: str) -> str:
@@ -177,3 +180,158 @@ def coinbase_payees(spark: SparkSession, root: str) -> DataFrame:
 def balance_consistency_check(spark: SparkSession, root: str) -> DataFrame:
     led = ledger(spark, root)
     return an.balance_consistency_check(led.stats, led.unspent)
+
+
+# Audits --------------------------------------------------------------------------
+
+
+def _audit_tables(led: Ledger) -> dict[str, DataFrame]:
+    return {
+        "blocks": led.blocks,
+        "transactions": led.transactions,
+        "inputs": led.inputs,
+        "outputs": led.outputs,
+        "spends": led.spends,
+        "history": led.history,
+        "unspent": led.unspent,
+        "stats": led.stats,
+    }
+
+
+def chain_link_check(spark: SparkSession, root: str) -> DataFrame:
+    return au.chain_link_check(ledger(spark, root).blocks)
+
+
+def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
+    return au.duplicate_keys(_audit_tables(ledger(spark, root)))
+
+
+def null_violations(spark: SparkSession, root: str) -> DataFrame:
+    return au.null_violations(_audit_tables(ledger(spark, root)))
+
+
+def orphan_rows(spark: SparkSession, root: str) -> DataFrame:
+    return au.orphan_rows(_audit_tables(ledger(spark, root)))
+
+
+def double_spends(spark: SparkSession, root: str) -> DataFrame:
+    led = ledger(spark, root)
+    return au.double_spends(led.inputs, led.outputs)
+
+
+def unresolved_inputs(spark: SparkSession, root: str) -> DataFrame:
+    led = ledger(spark, root)
+    return au.unresolved_inputs(led.inputs, led.outputs, led.tx_facts)
+
+
+def delivery_quality_by_peer(spark: SparkSession, root: str) -> DataFrame:
+    docs = landed_docs(spark, root)
+    led = Ledger.from_docs(docs)
+    return au.delivery_quality_by_peer(docs, bd.delivery_verdicts(docs), led.canonical)
+
+
+# Heights, tips and sync planning -------------------------------------------------
+
+
+def tip_readings(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.parquet(table_path(root, "tip_readings"))
+
+
+def node_replies(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.parquet(table_path(root, "node_replies"))
+
+
+def lookup_keys(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.parquet(table_path(root, "lookup_keys"))
+
+
+def best_block(spark: SparkSession, root: str) -> DataFrame:
+    return ch.best_block(ledger(spark, root).canonical)
+
+
+def missing_heights(spark: SparkSession, root: str, start: int = 0) -> DataFrame:
+    return ch.missing_heights(spark, ledger(spark, root).canonical, start)
+
+
+def stable_blocks(spark: SparkSession, root: str, start: int = 0, tip: int | None = None) -> DataFrame:
+    led = ledger(spark, root)
+    if tip is None:
+        tip = led.accepted.agg(F.max("height")).first()[0]
+    return ch.stable_blocks(led.canonical, tip, start)
+
+
+def _midpoint(docs: DataFrame):
+    bounds = docs.agg(F.min("landed_at").alias("lo"), F.max("landed_at").alias("hi")).first()
+    if bounds["lo"] is None:
+        return None
+    return bounds["lo"] + (bounds["hi"] - bounds["lo"]) / 2
+
+
+def pending_blocks(spark: SparkSession, root: str) -> DataFrame:
+    docs = landed_docs(spark, root)
+    cut = _midpoint(docs)
+    everything = Ledger.from_docs(docs).canonical
+    indexed = Ledger.from_docs(docs.where(F.col("landed_at") <= F.lit(cut))).canonical
+    return ch.pending_blocks(everything, indexed)
+
+
+def sync_plan(
+    spark: SparkSession, root: str, start: int = 0, depth: int = 3, initial: bool = True, tip: int | None = None
+) -> DataFrame:
+    if tip is None:
+        tip = tip_readings(spark, root).agg(F.max("tip_height")).first()[0]
+    return ch.sync_plan(spark, ledger(spark, root).canonical, tip, start, depth, initial)
+
+
+def current_tip(spark: SparkSession, root: str) -> DataFrame:
+    return ch.current_tip(tip_readings(spark, root))
+
+
+def index_identity_check(spark: SparkSession, root: str) -> DataFrame:
+    return ch.index_identity_check(spark.read.parquet(table_path(root, "index_targets")))
+
+
+def triage_node_replies(spark: SparkSession, root: str) -> DataFrame:
+    return nr.triage_node_replies(node_replies(spark, root))
+
+
+def fetch_outcome_by_height(spark: SparkSession, root: str) -> DataFrame:
+    return nr.fetch_outcome_by_height(nr.triage_node_replies(node_replies(spark, root)))
+
+
+# Keyed reads ------------------------------------------------------------------------
+
+
+def lookup_block(spark: SparkSession, root: str) -> DataFrame:
+    return rd.lookup_block(ledger(spark, root).blocks, lookup_keys(spark, root))
+
+
+def lookup_transaction(spark: SparkSession, root: str) -> DataFrame:
+    led = ledger(spark, root)
+    return rd.lookup_transaction(led.transactions, led.history, lookup_keys(spark, root))
+
+
+def lookup_outpoint(spark: SparkSession, root: str) -> DataFrame:
+    return rd.lookup_outpoint(ledger(spark, root).spends, lookup_keys(spark, root))
+
+
+def lookup_address_stats(spark: SparkSession, root: str) -> DataFrame:
+    return rd.lookup_address_stats(ledger(spark, root).stats, lookup_keys(spark, root))
+
+
+def address_utxos(spark: SparkSession, root: str) -> DataFrame:
+    return rd.address_utxos(ledger(spark, root).unspent, lookup_keys(spark, root))
+
+
+def block_transactions(spark: SparkSession, root: str) -> DataFrame:
+    return rd.block_transactions(ledger(spark, root).transactions, lookup_keys(spark, root))
+
+
+def transaction_detail(spark: SparkSession, root: str) -> DataFrame:
+    led = ledger(spark, root)
+    return rd.transaction_detail(led.transactions, led.resolved, led.spends, lookup_keys(spark, root))
+
+
+def address_history_page(spark: SparkSession, root: str) -> DataFrame:
+    cursors = spark.read.parquet(table_path(root, "history_cursors"))
+    return rd.address_history_page(ledger(spark, root).history, cursors)
