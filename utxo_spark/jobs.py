@@ -17,9 +17,12 @@ from utxo_spark.operators import canonical as can
 from utxo_spark.operators import chain as ch
 from utxo_spark.operators import ledger as lg
 from utxo_spark.operators import reads as rd
+from utxo_spark.plans import maintain as mt
 from utxo_spark.plans.index import Ledger
+from utxo_spark.operators.order import kth_smallest
 from utxo_spark.sources import block_docs as bd
 from utxo_spark.sources import node_replies as nr
+from utxo_spark.sources import store as st
 
 
 def table_path(root: str, name: str) -> str:
@@ -335,3 +338,71 @@ def transaction_detail(spark: SparkSession, root: str) -> DataFrame:
 def address_history_page(spark: SparkSession, root: str) -> DataFrame:
     cursors = spark.read.parquet(table_path(root, "history_cursors"))
     return rd.address_history_page(ledger(spark, root).history, cursors)
+
+
+# Point-in-time views, approximations and maintenance -----------------------------------
+
+
+def lower_median_height(blocks: DataFrame) -> int | None:
+    """The ceil(n/2)-th smallest stored height."""
+    n = blocks.count()
+    if n == 0:
+        return None
+    return kth_smallest(blocks, "height", (n + 1) // 2)
+
+
+def utxo_snapshot_at_height(spark: SparkSession, root: str, height: int | None = None) -> DataFrame:
+    led = ledger(spark, root)
+    if height is None:
+        height = lower_median_height(led.canonical)
+    return led.restrict(F.col("height") <= F.lit(height)).unspent
+
+
+def balances_at_height(spark: SparkSession, root: str, height: int | None = None) -> DataFrame:
+    return an.utxo_balances(utxo_snapshot_at_height(spark, root, height))
+
+
+def approx_distinct_addresses(spark: SparkSession, root: str) -> DataFrame:
+    return an.approx_distinct_addresses(ledger(spark, root).addresses)
+
+
+def approx_output_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return an.approx_output_value_quantiles(ledger(spark, root).outputs)
+
+
+def approx_top_receivers(spark: SparkSession, root: str) -> DataFrame:
+    return an.heavy_receivers(ledger(spark, root).addresses)
+
+
+def rollback_blocks(spark: SparkSession, root: str, from_height: int | None = None) -> DataFrame:
+    led = ledger(spark, root)
+    if from_height is None:
+        best = ch.best_height(led.canonical)
+        from_height = 0 if best is None else best - 10
+    existing = st.staged(spark, led.tables(), "rollback")
+    return mt.rollback_tables(existing, from_height)["stats"]
+
+
+def append_blocks(spark: SparkSession, root: str) -> DataFrame:
+    """Offer the upper half of the canonical blocks to an index of the lower half."""
+    led = ledger(spark, root)
+    m = lower_median_height(led.canonical)
+    if m is None:
+        return spark.createDataFrame([], "height bigint, hash string, outcome string")
+    old = led.restrict(F.col("height") < F.lit(m))
+    offered = led.blocks_content.where(F.col("height") >= F.lit(m))
+    outcomes = mt.append_outcomes(
+        old.canonical.select("height", "hash"), offered.select("height", "hash", "prev_hash")
+    )
+    appended = offered.join(outcomes.where(F.col("outcome") == "appended").select("height"), "height", "left_semi")
+    existing = st.staged(spark, old.tables(), "append")
+    updated = mt.append_tables(existing, appended)["blocks"]
+    # An appended block is reported as such once it is in the updated index.
+    stored = updated.select(F.col("height").cast("bigint").alias("height"), F.col("hash").alias("stored_hash"))
+    return outcomes.join(stored, "height", "left").select(
+        "height",
+        "hash",
+        F.when((F.col("outcome") == "appended") & ~F.col("hash").eqNullSafe(F.col("stored_hash")), F.lit("lost"))
+        .otherwise(F.col("outcome"))
+        .alias("outcome"),
+    )

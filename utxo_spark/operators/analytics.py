@@ -245,3 +245,39 @@ def balance_consistency_check(stats: DataFrame, unspent: DataFrame) -> DataFrame
 def utxo_balances(unspent: DataFrame) -> DataFrame:
     """Balance and output count per address of an unspent-output set."""
     return unspent.groupBy("address").agg(sat_sum("value").alias("balance"), F.count("*").alias("outputs"))
+
+
+def approx_distinct_addresses(addresses: DataFrame, rsd: float = 0.005) -> DataFrame:
+    """HyperLogLog++ estimate of the distinct receiving addresses."""
+    return addresses.agg(F.approx_count_distinct("address", rsd).cast("double").alias("distinct_addresses"))
+
+
+QUANTILES = [0.01, 0.1, 0.25, 0.5, 0.75, 0.9, 0.99]
+
+
+def approx_output_value_quantiles(outputs: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Approximate quantiles of output values; every reported value occurs in the data.
+
+    With accuracy a, the rank error is at most n / a.
+    """
+    qs = F.array(*[F.lit(q) for q in QUANTILES])
+    est = outputs.agg(F.percentile_approx("value", qs, accuracy).alias("v"))
+    return est.select(F.posexplode("v").alias("i", "value")).select(
+        F.element_at(qs, F.col("i") + 1).alias("q"), F.col("value").cast(SAT).alias("value")
+    )
+
+
+def heavy_receivers(addresses: DataFrame, threshold: float = 0.0075) -> DataFrame:
+    """Addresses listed in at least ``threshold`` of all output listings.
+
+    Counts come from a partial-then-final aggregation, so a hot address is
+    summed map-side before the shuffle; the threshold lies between the
+    must-report and must-not-report fractions (1% and 0.5%).
+    """
+    total = addresses.agg(F.count("*").alias("total"))
+    per = addresses.groupBy("address").agg(F.count("*").alias("listings"))
+    return (
+        per.crossJoin(total)
+        .where(F.col("listings") >= F.col("total") * threshold)
+        .select("address", F.col("listings").cast("double").alias("listings"))
+    )
