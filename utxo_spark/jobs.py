@@ -17,6 +17,8 @@ from utxo_spark.operators import canonical as can
 from utxo_spark.operators import chain as ch
 from utxo_spark.operators import ledger as lg
 from utxo_spark.operators import reads as rd
+from utxo_spark.operators import walk as wk
+from utxo_spark.plans import build as bl
 from utxo_spark.plans import maintain as mt
 from utxo_spark.plans.index import Ledger
 from utxo_spark.operators.order import kth_smallest
@@ -379,7 +381,7 @@ def rollback_blocks(spark: SparkSession, root: str, from_height: int | None = No
     if from_height is None:
         best = ch.best_height(led.canonical)
         from_height = 0 if best is None else best - 10
-    existing = st.staged(spark, led.tables(), "rollback")
+    existing = bl.write_ledger(spark, led.blocks_content, st.shared_folder(spark, "rollback"))
     return mt.rollback_tables(existing, from_height)["stats"]
 
 
@@ -389,13 +391,12 @@ def append_blocks(spark: SparkSession, root: str) -> DataFrame:
     m = lower_median_height(led.canonical)
     if m is None:
         return spark.createDataFrame([], "height bigint, hash string, outcome string")
-    old = led.restrict(F.col("height") < F.lit(m))
-    offered = led.blocks_content.where(F.col("height") >= F.lit(m))
-    outcomes = mt.append_outcomes(
-        old.canonical.select("height", "hash"), offered.select("height", "hash", "prev_hash")
-    )
+    folder = st.shared_folder(spark, "append")
+    blocks = bl.stage(led.blocks_content, f"{folder}/landed")
+    existing = bl.write_ledger(spark, blocks.where(F.col("height") < F.lit(m)), f"{folder}/index")
+    offered = blocks.where(F.col("height") >= F.lit(m))
+    outcomes = mt.append_outcomes(existing["blocks"].select("height", "hash"), offered.select("height", "hash", "prev_hash"))
     appended = offered.join(outcomes.where(F.col("outcome") == "appended").select("height"), "height", "left_semi")
-    existing = st.staged(spark, old.tables(), "append")
     updated = mt.append_tables(existing, appended)["blocks"]
     # An appended block is reported as such once it is in the updated index.
     stored = updated.select(F.col("height").cast("bigint").alias("height"), F.col("hash").alias("stored_hash"))
@@ -406,3 +407,32 @@ def append_blocks(spark: SparkSession, root: str) -> DataFrame:
         .otherwise(F.col("outcome"))
         .alias("outcome"),
     )
+
+
+def main_chain_walk(spark: SparkSession, root: str) -> DataFrame:
+    return wk.main_chain_walk(can.latest_per_hash(ledger(spark, root).accepted))
+
+
+def build_index(spark: SparkSession, root: str, target: str = "ledger_main", strict: bool = False) -> DataFrame:
+    """Build the index of the landed documents into a fresh folder for ``target``."""
+    targets = spark.read.parquet(table_path(root, "index_targets"))
+    path = f"{st.shared_folder(spark, 'index')}/{target}"
+    return bl.build_index(spark, landed_docs(spark, root), targets, path, target, strict=strict)
+
+
+def backfill_gaps(spark: SparkSession, root: str) -> DataFrame:
+    docs = landed_docs(spark, root)
+    cut = _midpoint(docs)
+    old = Ledger.from_docs(docs.where(F.col("landed_at") <= F.lit(cut)))
+    new = Ledger.from_docs(docs)
+    return mt.backfill_report(old, new)
+
+
+def reorg_replace(spark: SparkSession, root: str) -> DataFrame:
+    led = ledger(spark, root)
+    return mt.reorg_report(led.accepted, led.canonical)
+
+
+def fetch_blocks(spark: SparkSession, root: str) -> DataFrame:
+    replies = node_replies(spark, root)
+    return nr.recorded_fetch(replies, nr.triage_node_replies(replies))

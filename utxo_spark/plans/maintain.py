@@ -403,3 +403,67 @@ def append_outcomes(stored: DataFrame, offered: DataFrame) -> DataFrame:
             .alias("outcome"),
         )
     )
+
+
+def backfill_report(old, new) -> DataFrame:
+    """Heights a late delivery filled, with the inputs the gap had left unresolved.
+
+    old and new are ledgers built before and after the late rows. A filled
+    height is missing from the old canonical blocks (up to the old best
+    height) and present in the new ones. resolved_inputs counts the new spend
+    pairs whose output lies in that block and whose input was already indexed.
+    """
+    old_best = old.canonical.agg(F.max("height").alias("old_best"))
+    filled = (
+        new.canonical.select("height", "hash")
+        .join(old.canonical.select("height"), "height", "left_anti")
+        .crossJoin(old_best)
+        .where(F.col("height") <= F.col("old_best"))
+        .select("height", "hash")
+    )
+    old_inputs = old.inputs.select(
+        F.col("block_height").alias("input_block_height"),
+        F.col("txid").alias("input_txid"),
+        F.col("vin").alias("input_vin"),
+    )
+    pairs = new.spends.where(F.col("input_txid").isNotNull() & F.col("output_txid").isNotNull())
+    counted = (
+        pairs.join(old_inputs, IN_KEY, "left_semi")
+        .groupBy(F.col("output_block_height").cast("bigint").alias("height"))
+        .agg(F.count("*").alias("resolved_inputs"))
+    )
+    return filled.join(counted, "height", "left").select(
+        F.col("height").cast("bigint").alias("height"),
+        "hash",
+        F.coalesce("resolved_inputs", F.lit(0)).cast("bigint").alias("resolved_inputs"),
+    )
+
+
+def reorg_report(accepted: DataFrame, canonical: DataFrame) -> DataFrame:
+    """Heights whose first stored block was later replaced by the canonical one.
+
+    Deliveries are replayed in (landed_at, delivery_id) order: the first
+    arrival at a height is stored, and it is replaced when the canonical
+    block's hash arrives, if that is a different hash.
+    """
+    first = accepted.groupBy("height").agg(F.min(F.struct("landed_at", "delivery_id", "hash")).alias("f"))
+    canon_arrival = (
+        accepted.join(canonical.select("height", "hash"), ["height", "hash"], "left_semi")
+        .groupBy("height", "hash")
+        .agg(F.min("landed_at").alias("replaced_at"))
+    )
+    return (
+        first.join(canon_arrival, "height")
+        .where(F.col("f.hash") != F.col("hash"))
+        .select(
+            F.col("height").cast("bigint").alias("height"),
+            F.col("f.hash").alias("replaced_hash"),
+            F.col("hash").alias("new_hash"),
+            "replaced_at",
+        )
+    )
+
+
+def reorg_tables(t: dict[str, DataFrame], from_height: int, blocks: DataFrame) -> dict[str, DataFrame]:
+    """Replace the stored blocks from a height up: roll back, then append the new run."""
+    return append_tables(rollback_tables(t, from_height), blocks.where(F.col("height") >= from_height))

@@ -113,3 +113,16 @@ def staged(spark: SparkSession, tables: dict[str, DataFrame], name: str) -> dict
     for table, df in tables.items():
         df.write.mode("overwrite").parquet(f"{path}/{table}")
     return {table: spark.read.parquet(f"{path}/{table}") for table in tables}
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise a frame with a reliable checkpoint in the shared checkpoint folder.
+
+    When the session names no checkpoint folder, one is set under the SQL
+    warehouse location first.
+    """
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        base = df.sparkSession.conf.get("spark.sql.warehouse.dir")
+        sc.setCheckpointDir(f"{base.rstrip('/')}/utxo_spark-checkpoints")
+    return df.checkpoint(eager=True)
