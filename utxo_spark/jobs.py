@@ -25,6 +25,7 @@ from utxo_spark.operators.order import kth_smallest
 from utxo_spark.sources import block_docs as bd
 from utxo_spark.sources import node_replies as nr
 from utxo_spark.sources import store as st
+from utxo_spark.streaming import ingest as ig
 
 
 def table_path(root: str, name: str) -> str:
@@ -436,3 +437,51 @@ def reorg_replace(spark: SparkSession, root: str) -> DataFrame:
 def fetch_blocks(spark: SparkSession, root: str) -> DataFrame:
     replies = node_replies(spark, root)
     return nr.recorded_fetch(replies, nr.triage_node_replies(replies))
+
+
+# Streaming ------------------------------------------------------------------------------
+
+
+def _ingest(spark: SparkSession, root: str, name: str, **options) -> ig.StreamState:
+    """Stream the landed documents of a folder through the ingestion job until caught up."""
+    source = ig.doc_stream(spark, root, "block_docs.parquet")
+    return ig.run_ingest(spark, source, st.shared_folder(spark, name), ig.StreamOptions(**options))
+
+
+def stream_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    return _ingest(spark, root, "stream-quarantine").quarantine()
+
+
+def stream_missing_heights(spark: SparkSession, root: str) -> DataFrame:
+    return ig.missing_heights(_ingest(spark, root, "stream-gaps"))
+
+
+def _promoted(spark: SparkSession, root: str, table: str, schema_of: DataFrame) -> DataFrame:
+    tables = _ingest(spark, root, "stream-index", promote=True).index()
+    if tables is None:
+        return spark.createDataFrame([], schema_of.schema)
+    return tables[table]
+
+
+def stream_index(spark: SparkSession, root: str) -> DataFrame:
+    return _promoted(spark, root, "blocks", spark.createDataFrame([], BLOCKS_SCHEMA))
+
+
+def stream_address_stats(spark: SparkSession, root: str) -> DataFrame:
+    return _promoted(spark, root, "stats", spark.createDataFrame([], STATS_SCHEMA))
+
+
+def approx_daily_receiving_addresses(spark: SparkSession, root: str) -> DataFrame:
+    return ig.daily_receiving_addresses(_ingest(spark, root, "stream-days", sketches=True))
+
+
+BLOCKS_SCHEMA = (
+    "height int, hash string, prev_hash string, next_hash string, size int, time timestamp_ntz, "
+    "transactions_count int, inputs_count int, inputs_total decimal(30,0), outputs_count int, "
+    "outputs_total decimal(30,0)"
+)
+STATS_SCHEMA = (
+    "address string, count_history_confirmed int, count_history_unconfirmed int, count_unspent_confirmed int, "
+    "count_unspent_unconfirmed int, received_confirmed decimal(30,0), received_unconfirmed decimal(30,0), "
+    "sent_confirmed decimal(30,0), sent_unconfirmed decimal(30,0)"
+)
