@@ -20,6 +20,7 @@ from utxo_spark.operators import reads as rd
 from utxo_spark.operators import walk as wk
 from utxo_spark.plans import build as bl
 from utxo_spark.plans import maintain as mt
+from utxo_spark.plans import sync as sy
 from utxo_spark.plans.index import Ledger
 from utxo_spark.operators.order import kth_smallest
 from utxo_spark.sources import block_docs as bd
@@ -485,3 +486,17 @@ STATS_SCHEMA = (
     "count_unspent_unconfirmed int, received_confirmed decimal(30,0), received_unconfirmed decimal(30,0), "
     "sent_confirmed decimal(30,0), sent_unconfirmed decimal(30,0)"
 )
+
+
+def sync_from_node(spark: SparkSession, root: str, target: str = "ledger_main") -> DataFrame:
+    """Catch up from the recorded node session of a folder and index the stable blocks."""
+    path = f"{st.shared_folder(spark, 'sync')}/{target}"
+    return sy.sync_from_node(
+        spark,
+        landed_docs(spark, root),
+        node_replies(spark, root),
+        tip_readings(spark, root),
+        spark.read.parquet(table_path(root, "index_targets")),
+        path,
+        target,
+    )
