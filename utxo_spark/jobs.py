@@ -341,7 +341,10 @@ def transaction_detail(spark: SparkSession, root: str) -> DataFrame:
 
 def address_history_page(spark: SparkSession, root: str) -> DataFrame:
     cursors = spark.read.parquet(table_path(root, "history_cursors"))
-    return rd.address_history_page(ledger(spark, root).history, cursors)
+    # The ledger feeds the ranking, the slice counts and the page join; it is
+    # materialised once rather than derived three times.
+    history = st.cut_lineage(ledger(spark, root).history)
+    return rd.address_history_page(history, cursors)
 
 
 # Point-in-time views, approximations and maintenance -----------------------------------
