@@ -50,15 +50,20 @@ def epoch_to_ntz(seconds: Column) -> Column:
     )
 
 
+def trim_space(c: Column) -> Column:
+    """Remove leading and trailing white space of any kind (blanks, tabs, newlines)."""
+    return F.regexp_replace(c, r"^\s+|\s+$", "")
+
+
 def normalise_hash_key(c: Column) -> Column:
     """A caller-typed hash: trimmed and lower-cased, NULL unless 64 hex digits."""
-    k = F.lower(F.trim(c))
+    k = F.lower(trim_space(c))
     return F.when(k.rlike(HASH_PATTERN), k)
 
 
 def parse_height_key(c: Column) -> Column:
     """A caller-typed height: trimmed decimal digits as BIGINT, else NULL."""
-    k = F.trim(c)
+    k = trim_space(c)
     return F.when(k.rlike(DECIMAL_INTEGER_PATTERN), k.cast("decimal(38,0)")).cast("bigint")
 
 
