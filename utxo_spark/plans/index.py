@@ -17,6 +17,7 @@ from utxo_spark.operators import canonical as can
 from utxo_spark.operators import flatten as fl
 from utxo_spark.operators import ledger as lg
 from utxo_spark.sources import block_docs as bd
+from utxo_spark.sources.store import cut_lineage
 
 
 class Ledger:
@@ -33,8 +34,15 @@ class Ledger:
 
     @classmethod
     def from_docs(cls, docs: DataFrame) -> "Ledger":
-        headers = bd.accepted_headers(docs)
-        chosen = can.canonical_blocks(headers)
+        """The index of landed documents.
+
+        The accepted deliveries and the canonical choice are narrow (one row
+        per delivery, one per height) and feed every other table, so they are
+        checkpointed once; each branch of a later plan then reads the same
+        small table instead of re-deriving it from the documents.
+        """
+        headers = cut_lineage(bd.accepted_headers(docs))
+        chosen = cut_lineage(can.canonical_blocks(headers))
         led = cls(can.canonical_content(docs, chosen), docs)
         led.__dict__["accepted"] = headers
         led.__dict__["canonical"] = chosen
