@@ -103,3 +103,32 @@ def test_history_unspent_and_stats(spark, case):
                          int(r.sent_confirmed), r.count_history_unconfirmed, r.count_unspent_unconfirmed)
              for r in jobs.address_stats(spark, folder).collect()}
     assert stats == {a: (s[0], s[1], s[2], s[3], 0, 0) for a, s in built["stats"].items()}
+
+
+def test_unspent_age_profile(spark, case):
+    folder, _, _, canon, built = case
+    best = max(canon)
+    bands = [0, 6, 144, 1008, 4320, 52560]
+    want = Counter()
+    value = Counter()
+    for i, o in built["spends"]:
+        if i is None:
+            low = max(b for b in bands if best - o["block_height"] >= b)
+            want[low] += 1
+            value[low] += o["value"]
+    got = {r.min_age: (r.outputs, int(r.value)) for r in jobs.unspent_age_profile(spark, folder).collect()}
+    assert got == {k: (want[k], value[k]) for k in want}
+
+
+def test_peer_landing_delay(spark, case):
+    folder, _, acc, canon, _ = case
+    per_peer = {}
+    for height, (_, did, landed) in canon.items():
+        a = acc[did]
+        delay = landed.timestamp() - a["block"]["time"]
+        per_peer.setdefault(a["peer"], []).append(delay)
+    got = {r.peer: (r.blocks, r.max_delay_s) for r in jobs.peer_landing_delay(spark, folder).collect()}
+    assert set(got) == set(per_peer)
+    for peer, delays in per_peer.items():
+        assert got[peer][0] == len(delays)
+        assert abs(got[peer][1] - max(delays)) < 1e-3

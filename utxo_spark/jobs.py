@@ -503,3 +503,19 @@ def sync_from_node(spark: SparkSession, root: str, target: str = "ledger_main")
         path,
         target,
     )
+
+
+# Further questions ------------------------------------------------------------------------
+
+
+def unspent_age_profile(spark: SparkSession, root: str) -> DataFrame:
+    led = ledger(spark, root)
+    best = ch.best_height(led.canonical)
+    if best is None:
+        return spark.createDataFrame([], "age_band string, min_age bigint, outputs bigint, value decimal(38,0)")
+    return an.unspent_age_profile(led.spends, best)
+
+
+def peer_landing_delay(spark: SparkSession, root: str) -> DataFrame:
+    led = ledger(spark, root)
+    return an.peer_landing_delay(led.accepted, led.canonical, led.headers)

@@ -281,3 +281,68 @@ def heavy_receivers(addresses: DataFrame, threshold: float = 0.0075) -> DataFram
         .where(F.col("listings") >= F.col("total") * threshold)
         .select("address", F.col("listings").cast("double").alias("listings"))
     )
+
+
+# Age bands of unspent outputs, in blocks below the best block: lower bound and label.
+AGE_BANDS = [
+    (0, "under 6 blocks"),
+    (6, "6 blocks to 1 day"),
+    (144, "1 day to 1 week"),
+    (1008, "1 week to 1 month"),
+    (4320, "1 month to 1 year"),
+    (52560, "1 year or more"),
+]
+
+
+def unspent_age_profile(spends: DataFrame, best_height: int) -> DataFrame:
+    """Count and value of unspent outputs by age band below the best block.
+
+    Ages are counted per output (not per address entry); an output in the
+    best block has age 0.
+    """
+    age = F.lit(best_height) - F.col("output_block_height")
+    band = F.lit(None).cast("int")
+    for i, (low, _) in enumerate(AGE_BANDS):
+        band = F.when(age >= low, F.lit(i)).otherwise(band)
+    labels = F.array(*[F.lit(label) for _, label in AGE_BANDS])
+    lows = F.array(*[F.lit(low) for low, _ in AGE_BANDS])
+    unspent = spends.where(F.col("output_txid").isNotNull() & F.col("input_txid").isNull())
+    return (
+        unspent.groupBy(band.alias("band"))
+        .agg(F.count("*").alias("outputs"), sat_sum("value").alias("value"))
+        .select(
+            F.element_at(labels, F.col("band") + 1).alias("age_band"),
+            F.element_at(lows, F.col("band") + 1).cast("bigint").alias("min_age"),
+            "outputs",
+            "value",
+        )
+    )
+
+
+def peer_landing_delay(accepted: DataFrame, canonical: DataFrame, headers: DataFrame) -> DataFrame:
+    """Per peer, how long after its block time each chosen delivery landed.
+
+    Delay is landed_at minus block time in seconds, over the deliveries the
+    canonical choice kept; quantiles come from a percentile sketch.
+    """
+    chosen = canonical.select("delivery_id", F.col("height").cast("int").alias("height"))
+    rows = (
+        accepted.select("delivery_id", "peer", "landed_at")
+        .join(chosen, "delivery_id")
+        .join(headers.select("height", F.col("time").alias("block_time")), "height")
+        .select(
+            "peer",
+            (
+                F.unix_micros("landed_at")
+                - F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', block_time)")
+            ).alias("delay_us"),
+        )
+        .select("peer", (F.col("delay_us") / 1_000_000).alias("delay"))
+    )
+    q = F.percentile_approx("delay", [0.5, 0.9], 10_000)
+    return rows.groupBy("peer").agg(
+        F.count("*").alias("blocks"),
+        q[0].cast("double").alias("median_delay_s"),
+        q[1].cast("double").alias("p90_delay_s"),
+        F.max("delay").cast("double").alias("max_delay_s"),
+    )
