@@ -64,7 +64,7 @@ def normalise_hash_key(c: Column) -> Column:
 def parse_height_key(c: Column) -> Column:
     """A caller-typed height: trimmed decimal digits as BIGINT, else NULL."""
     k = trim_space(c)
-    return F.when(k.rlike(DECIMAL_INTEGER_PATTERN), k.cast("decimal(38,0)")).cast("bigint")
+    return F.when(k.rlike(DECIMAL_INTEGER_PATTERN), k.try_cast("decimal(38,0)")).try_cast("bigint")
 
 
 def sat_sum(c: Column) -> Column:

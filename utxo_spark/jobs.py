@@ -386,7 +386,7 @@ def rollback_blocks(spark: SparkSession, root: str, from_height: int | None = No
     if from_height is None:
         best = ch.best_height(led.canonical)
         from_height = 0 if best is None else best - 10
-    existing = bl.write_ledger(spark, led.blocks_content, st.shared_folder(spark, "rollback"))
+    existing = bl.write_ledger(spark, led.blocks_content, st.shared_folder(spark, "rollback"), laid_out=False)
     return mt.rollback_tables(existing, from_height)["stats"]
 
 
@@ -398,7 +398,7 @@ def append_blocks(spark: SparkSession, root: str) -> DataFrame:
         return spark.createDataFrame([], "height bigint, hash string, outcome string")
     folder = st.shared_folder(spark, "append")
     blocks = bl.stage(led.blocks_content, f"{folder}/landed")
-    existing = bl.write_ledger(spark, blocks.where(F.col("height") < F.lit(m)), f"{folder}/index")
+    existing = bl.write_ledger(spark, blocks.where(F.col("height") < F.lit(m)), f"{folder}/index", laid_out=False)
     offered = blocks.where(F.col("height") >= F.lit(m))
     outcomes = mt.append_outcomes(existing["blocks"].select("height", "hash"), offered.select("height", "hash", "prev_hash"))
     appended = offered.join(outcomes.where(F.col("outcome") == "appended").select("height"), "height", "left_semi")

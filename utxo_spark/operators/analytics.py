@@ -325,7 +325,7 @@ def peer_landing_delay(accepted: DataFrame, canonical: DataFrame, headers: DataF
     Delay is landed_at minus block time in seconds, over the deliveries the
     canonical choice kept; quantiles come from a percentile sketch.
     """
-    chosen = canonical.select("delivery_id", F.col("height").cast("int").alias("height"))
+    chosen = canonical.select("delivery_id", F.col("height").try_cast("int").alias("height"))
     rows = (
         accepted.select("delivery_id", "peer", "landed_at")
         .join(chosen, "delivery_id")

@@ -4,6 +4,10 @@ All of these are narrow: each block row explodes into its own rows inside the
 task that holds it, so no operator here shuffles. The input and output rows
 also carry their transaction's position and time, which lets the ledger
 attribute credits and debits without joining back to the transactions.
+
+Wire integers are unsigned 32-bit; a value past the signed range of the table
+columns becomes NULL (and is then reported by the null audit) rather than
+failing the job.
 """
 
 from __future__ import annotations
@@ -31,11 +35,11 @@ def block_headers(blocks: DataFrame) -> DataFrame:
     """
     zero = F.lit(0).cast(SAT)
     return blocks.select(
-        F.col("height").cast("int").alias("height"),
+        F.col("height").try_cast("int").alias("height"),
         "hash",
         "prev_hash",
         F.lit(None).cast("string").alias("next_hash"),
-        F.col("size").cast("int").alias("size"),
+        F.col("size").try_cast("int").alias("size"),
         epoch_to_ntz(F.col("time")).alias("time"),
         F.size("tx").cast("int").alias("transactions_count"),
         F.aggregate("tx", F.lit(0), lambda acc, x: acc + F.size(x["vin"])).cast("int").alias("inputs_count"),
@@ -46,7 +50,7 @@ def block_headers(blocks: DataFrame) -> DataFrame:
 
 def _tx_rows(blocks: DataFrame) -> DataFrame:
     return blocks.select(
-        F.col("height").cast("int").alias("block_height"),
+        F.col("height").try_cast("int").alias("block_height"),
         epoch_to_ntz(F.col("time")).alias("time"),
         F.posexplode("tx").alias("index", "tx"),
     ).withColumn("index", F.col("index").cast("int"))
@@ -95,7 +99,7 @@ def input_rows(blocks: DataFrame) -> DataFrame:
         F.col("vin").cast("int").alias("vin"),
         F.unhex("i.coinbase").alias("coinbase"),
         F.col("i.txid").alias("output_txid"),
-        F.col("i.vout").cast("int").alias("output_vout"),
+        F.col("i.vout").try_cast("int").alias("output_vout"),
         "tx_index",
         "time",
     )

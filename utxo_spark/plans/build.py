@@ -38,36 +38,44 @@ def stage(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def write_ledger(spark: SparkSession, blocks: DataFrame, path: str) -> dict[str, DataFrame]:
+def write_ledger(spark: SparkSession, blocks: DataFrame, path: str, laid_out: bool = True) -> dict[str, DataFrame]:
     """Write the nine index tables of decoded canonical blocks, phase by phase.
 
     Each phase reads what the previous one wrote, so the decode runs once and
     no plan carries more than one phase of lineage. Returns the written
-    tables read back.
+    tables read back. ``laid_out=False`` skips the sorted range layout, for
+    a working copy that is only read whole.
     """
     scratch = f"{path}/_stage"
+
+    def put(df: DataFrame, name: str) -> None:
+        if laid_out:
+            st.write_table(df, path, name)
+        else:
+            df.write.mode("overwrite").parquet(f"{path}/{name}")
+
     blocks = stage(blocks, f"{scratch}/blocks")
     headers = fl.block_headers(blocks)
     txs = fl.flatten_transactions(blocks)
     inputs_x = stage(fl.input_rows(blocks), f"{scratch}/inputs")
     outputs_x = stage(fl.output_rows(blocks), f"{scratch}/outputs")
-    st.write_table(txs, path, "txs")
-    st.write_table(inputs_x.select(*fl.INPUT_COLUMNS), path, "inputs")
-    st.write_table(outputs_x.select(*fl.OUTPUT_COLUMNS), path, "outputs")
+    put(txs, "txs")
+    put(inputs_x.select(*fl.INPUT_COLUMNS), "inputs")
+    put(outputs_x.select(*fl.OUTPUT_COLUMNS), "outputs")
     outputs = spark.read.parquet(f"{path}/outputs")
 
     spends_x = stage(lg.link_spends(inputs_x, outputs), f"{scratch}/spends")
     spends = spends_x.select(*lg.SPEND_COLUMNS)
-    st.write_table(spends, path, "spends")
+    put(spends, "spends")
     resolved_x = lg.resolve_inputs(spends_x)
     resolved = resolved_x.drop("input_tx_index", "input_time")
 
-    st.write_table(lg.transaction_totals(spark.read.parquet(f"{path}/txs"), resolved), path, "transactions")
-    st.write_table(lg.block_totals(headers, resolved), path, "blocks")
-    st.write_table(lg.address_history(fl.explode_addresses(outputs_x), resolved_x), path, "history")
-    st.write_table(lg.address_unspent(spends), path, "unspent")
+    put(lg.transaction_totals(spark.read.parquet(f"{path}/txs"), resolved), "transactions")
+    put(lg.block_totals(headers, resolved), "blocks")
+    put(lg.address_history(fl.explode_addresses(outputs_x), resolved_x), "history")
+    put(lg.address_unspent(spends), "unspent")
     tables = st.read_index(spark, path, ["history", "unspent"])
-    st.write_table(lg.address_stats(tables["history"], tables["unspent"]), path, "stats")
+    put(lg.address_stats(tables["history"], tables["unspent"]), "stats")
     return st.read_index(spark, path, INDEX_TABLES)
 
 
