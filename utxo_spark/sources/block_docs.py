@@ -95,14 +95,18 @@ def _parsed(docs: DataFrame) -> DataFrame:
     empty = F.array().cast("array<string>")
     # Every input and output item of the document, each parsed once here so the
     # rules below read fields instead of re-parsing the text.
+    # The typed fields of an input item come from the typed parse at the same
+    # position, so only its key list is read from the raw text.
     vins = F.flatten(
         F.transform(
             F.coalesce(F.col("r.tx"), F.array().cast(f"array<{_raw_tx_type()}>")),
-            lambda tx: F.transform(
+            lambda tx, i: F.transform(
                 F.coalesce(tx["vin"], empty),
-                lambda e: F.struct(
+                lambda e, j: F.struct(
                     F.json_object_keys(e).alias("k"),
-                    F.from_json(e, "coinbase string, txid string, vout bigint").alias("p"),
+                    F.try_element_at(
+                        F.try_element_at(F.col("t.tx"), i + 1)["vin"], j + 1
+                    ).alias("p"),
                 ),
             ),
         )
