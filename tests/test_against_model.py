@@ -132,3 +132,21 @@ def test_peer_landing_delay(spark, case):
     for peer, delays in per_peer.items():
         assert got[peer][0] == len(delays)
         assert abs(got[peer][1] - max(delays)) < 1e-3
+
+
+def test_largest_transactions(spark, case):
+    folder, *_, built = case
+    from datetime import datetime, timezone
+
+    by_day = {}
+    for t in built["txs"]:
+        day = datetime.fromtimestamp(t["time"], tz=timezone.utc).date()
+        by_day.setdefault(day, []).append(t)
+    want = set()
+    for day, txs in by_day.items():
+        txs.sort(key=lambda t: (-t["outputs_total"], t["block_height"], t["index"]))
+        for rank, t in enumerate(txs[:3], start=1):
+            want.add((day, rank, t["block_height"], t["index"], t["outputs_total"]))
+    got = {(r.day, r.rank, r.block_height, r["index"], int(r.outputs_total))
+           for r in jobs.largest_transactions(spark, folder, k=3).collect()}
+    assert got == want

@@ -519,3 +519,7 @@ def unspent_age_profile(spark: SparkSession, root: str) -> DataFrame:
 def peer_landing_delay(spark: SparkSession, root: str) -> DataFrame:
     led = ledger(spark, root)
     return an.peer_landing_delay(led.accepted, led.canonical, led.headers)
+
+
+def largest_transactions(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    return an.largest_transactions(_priced_inputs(ledger(spark, root)), k)

@@ -346,3 +346,37 @@ def peer_landing_delay(accepted: DataFrame, canonical: DataFrame, headers: DataF
         q[1].cast("double").alias("p90_delay_s"),
         F.max("delay").cast("double").alias("max_delay_s"),
     )
+
+
+# Sub-groups a day's transactions are split into before ranking.
+TOP_SALTS = 64
+
+
+def largest_transactions(transactions: DataFrame, k: int = 10, salts: int = TOP_SALTS) -> DataFrame:
+    """The k transactions moving the most value on each UTC day of block time.
+
+    A day can hold a large share of all transactions, so it is never ranked
+    in one task: each day is split by a hash of the txid into sub-groups,
+    the k largest of every sub-group are kept, and only those candidates
+    (at most k per sub-group) are ranked per day. Ties go to the lower
+    (block_height, index). transactions needs block_height, index, txid,
+    time, inputs_total, outputs_total and size.
+    """
+    order = [F.col("outputs_total").desc(), F.col("block_height").asc(), F.col("index").asc()]
+    day = transactions.withColumn("day", F.to_date("time")).withColumn(
+        "salt", F.pmod(F.xxhash64("txid", "block_height", "index"), F.lit(salts))
+    )
+    local = day.withColumn("r", F.row_number().over(Window.partitionBy("day", "salt").orderBy(*order)))
+    candidates = local.where(F.col("r") <= k)
+    ranked = candidates.withColumn("rank", F.row_number().over(Window.partitionBy("day").orderBy(*order)))
+    fee = F.when(F.col("has_coinbase"), F.lit(None)).otherwise(F.col("inputs_total") - F.col("outputs_total"))
+    return ranked.where(F.col("rank") <= k).select(
+        "day",
+        F.col("rank").cast("int").alias("rank"),
+        "block_height",
+        "index",
+        "txid",
+        "outputs_total",
+        fee.cast("decimal(38,0)").alias("fee"),
+        (fee.cast("double") / F.col("size").cast("double")).alias("fee_rate"),
+    )
