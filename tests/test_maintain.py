@@ -54,3 +54,23 @@ def test_append_equals_build_of_union(led):
     new_blocks = st.staged(spark, {"b": new_blocks}, "b")["b"]
     got = mt.append_tables(existing, new_blocks)
     _same_tables(got, led.tables())
+
+
+def test_backfill_equals_build_of_all_rows(spark, data_dir):
+    from utxo_spark.plans import build as bl
+
+    for folder in FOLDERS:
+        root = os.path.join(data_dir, folder)
+        docs = jobs.landed_docs(spark, root)
+        cut = jobs._midpoint(docs)
+        old = jobs.Ledger.from_docs(docs.where(F.col("landed_at") <= F.lit(cut)))
+        new = jobs.Ledger.from_docs(docs)
+        existing = bl.write_ledger(spark, old.blocks_content, st.shared_folder(spark, "old"), laid_out=False)
+        content = bl.stage(new.blocks_content, st.shared_folder(spark, "new"))
+        got, _ = mt.reconcile_tables(existing, old.canonical, content)
+        _same_tables(got, new.tables())
+        report = {r.height: r.resolved_inputs for r in mt.backfill_report(old.canonical, existing["inputs"], got).collect()}
+        old_heights = {r.height for r in old.canonical.collect()}
+        best = max(old_heights)
+        new_heights = {r.height for r in new.canonical.collect()}
+        assert set(report) == {h for h in new_heights - old_heights if h <= best}

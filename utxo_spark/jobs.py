@@ -426,11 +426,17 @@ def build_index(spark: SparkSession, root: str, target: str = "ledger_main", str
 
 
 def backfill_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Index the rows that landed after the midpoint of the landing window into
+    the index of the rows before it, and report the gaps they filled."""
     docs = landed_docs(spark, root)
     cut = _midpoint(docs)
     old = Ledger.from_docs(docs.where(F.col("landed_at") <= F.lit(cut)))
     new = Ledger.from_docs(docs)
-    return mt.backfill_report(old, new)
+    folder = st.shared_folder(spark, "backfill")
+    existing = bl.write_ledger(spark, old.blocks_content, f"{folder}/old", laid_out=False)
+    content = bl.stage(new.blocks_content, f"{folder}/landed")
+    tables, _ = mt.reconcile_tables(existing, old.canonical, content)
+    return mt.backfill_report(old.canonical, existing["inputs"], tables)
 
 
 def reorg_replace(spark: SparkSession, root: str) -> DataFrame:

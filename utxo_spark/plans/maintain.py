@@ -405,35 +405,36 @@ def append_outcomes(stored: DataFrame, offered: DataFrame) -> DataFrame:
     )
 
 
-def backfill_report(old, new) -> DataFrame:
+def backfill_report(old_canonical: DataFrame, old_inputs: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     """Heights a late delivery filled, with the inputs the gap had left unresolved.
 
-    old and new are ledgers built before and after the late rows. A filled
-    height is missing from the old canonical blocks (up to the old best
-    height) and present in the new ones. resolved_inputs counts the new spend
-    pairs whose output lies in that block and whose input was already indexed.
+    old_canonical and old_inputs describe the index before the late rows;
+    tables is the index after them. A filled height is missing from the old
+    canonical blocks (up to the old best height) and present now.
+    resolved_inputs counts the spend pairs whose output lies in that block and
+    whose input was already indexed.
     """
-    old_best = old.canonical.agg(F.max("height").alias("old_best"))
+    old_best = old_canonical.agg(F.max("height").alias("old_best"))
+    now = tables["blocks"].select(F.col("height").cast("bigint").alias("height"), "hash")
     filled = (
-        new.canonical.select("height", "hash")
-        .join(old.canonical.select("height"), "height", "left_anti")
+        now.join(old_canonical.select(F.col("height").cast("bigint").alias("height")), "height", "left_anti")
         .crossJoin(old_best)
         .where(F.col("height") <= F.col("old_best"))
         .select("height", "hash")
     )
-    old_inputs = old.inputs.select(
+    indexed = old_inputs.select(
         F.col("block_height").alias("input_block_height"),
         F.col("txid").alias("input_txid"),
         F.col("vin").alias("input_vin"),
     )
-    pairs = new.spends.where(F.col("input_txid").isNotNull() & F.col("output_txid").isNotNull())
+    pairs = tables["spends"].where(F.col("input_txid").isNotNull() & F.col("output_txid").isNotNull())
     counted = (
-        pairs.join(old_inputs, IN_KEY, "left_semi")
+        pairs.join(indexed, IN_KEY, "left_semi")
         .groupBy(F.col("output_block_height").cast("bigint").alias("height"))
         .agg(F.count("*").alias("resolved_inputs"))
     )
     return filled.join(counted, "height", "left").select(
-        F.col("height").cast("bigint").alias("height"),
+        "height",
         "hash",
         F.coalesce("resolved_inputs", F.lit(0)).cast("bigint").alias("resolved_inputs"),
     )
@@ -467,3 +468,32 @@ def reorg_report(accepted: DataFrame, canonical: DataFrame) -> DataFrame:
 def reorg_tables(t: dict[str, DataFrame], from_height: int, blocks: DataFrame) -> dict[str, DataFrame]:
     """Replace the stored blocks from a height up: roll back, then append the new run."""
     return append_tables(rollback_tables(t, from_height), blocks.where(F.col("height") >= from_height))
+
+
+def reconcile_tables(
+    t: dict[str, DataFrame], stored: DataFrame, blocks: DataFrame
+) -> tuple[dict[str, DataFrame], int | None]:
+    """Bring an index in line with a new canonical choice.
+
+    stored is (height, hash) of the blocks the index holds; blocks is the
+    decoded content of the new canonical blocks. Heights whose block changed
+    are rolled back from the lowest one; every canonical block the index
+    then lacks is appended, filled gaps included, and old inputs those blocks
+    resolve are linked. Returns the tables, equal to a batch build of the new
+    canonical blocks, and the height rolled back from (None when nothing was
+    replaced).
+    """
+    new = blocks.select("height", F.col("hash").alias("new_hash"))
+    changed = (
+        stored.select("height", "hash")
+        .join(new, "height")
+        .where(F.col("hash") != F.col("new_hash"))
+        .agg(F.min("height"))
+        .first()[0]
+    )
+    kept = stored.select("height")
+    if changed is not None:
+        t = rollback_tables(t, changed)
+        kept = kept.where(F.col("height") < changed)
+    missing = blocks.join(kept, "height", "left_anti")
+    return append_tables(t, missing), changed
