@@ -74,3 +74,21 @@ def test_backfill_equals_build_of_all_rows(spark, data_dir):
         best = max(old_heights)
         new_heights = {r.height for r in new.canonical.collect()}
         assert set(report) == {h for h in new_heights - old_heights if h <= best}
+
+
+def test_reorg_replay_ends_at_batch_build(spark, data_dir):
+    from utxo_spark.operators import canonical as can
+    from utxo_spark.plans import build as bl
+
+    for folder in FOLDERS:
+        led = jobs.ledger(spark, os.path.join(data_dir, folder))
+        first = mt.first_arrivals(led.accepted)
+        existing = bl.write_ledger(spark, can.canonical_content(led.docs, first), st.shared_folder(spark, "f"), laid_out=False)
+        content = bl.stage(led.blocks_content, st.shared_folder(spark, "c"))
+        got, changed = mt.reconcile_tables(existing, first.select("height", "hash"), content)
+        _same_tables(got, led.tables())
+        report = mt.reorg_report(led.accepted, led.canonical).collect()
+        if report:
+            assert changed == min(r.height for r in report)
+        reported = {r.height: r.new_hash for r in jobs.reorg_replace(spark, os.path.join(data_dir, folder)).collect()}
+        assert reported == {r.height: r.new_hash for r in report}

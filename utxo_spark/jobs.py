@@ -440,8 +440,21 @@ def backfill_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reorg_replace(spark: SparkSession, root: str) -> DataFrame:
+    """Replay deliveries: index the first block to arrive at each height, then
+    replace those the canonical choice overturned (roll back from the replaced
+    height, append the new block and its successors). new_hash is read from
+    the index after the replacement."""
     led = ledger(spark, root)
-    return mt.reorg_report(led.accepted, led.canonical)
+    first = st.cut_lineage(mt.first_arrivals(led.accepted))
+    folder = st.shared_folder(spark, "reorg")
+    existing = bl.write_ledger(spark, can.canonical_content(led.docs, first), f"{folder}/first", laid_out=False)
+    content = bl.stage(led.blocks_content, f"{folder}/landed")
+    tables, _ = mt.reconcile_tables(existing, first.select("height", "hash"), content)
+    stored = tables["blocks"].select(F.col("height").cast("bigint").alias("height"), F.col("hash").alias("stored"))
+    report = mt.reorg_report(led.accepted, led.canonical)
+    return report.join(stored, "height", "left").select(
+        "height", "replaced_hash", F.col("stored").alias("new_hash"), "replaced_at"
+    )
 
 
 def fetch_blocks(spark: SparkSession, root: str) -> DataFrame:

@@ -497,3 +497,11 @@ def reconcile_tables(
         kept = kept.where(F.col("height") < changed)
     missing = blocks.join(kept, "height", "left_anti")
     return append_tables(t, missing), changed
+
+
+def first_arrivals(accepted: DataFrame) -> DataFrame:
+    """The first accepted delivery at each height, in (landed_at, delivery_id) order."""
+    first = F.min(F.struct("landed_at", "delivery_id", "hash")).alias("f")
+    return accepted.groupBy("height").agg(first).select(
+        "height", F.col("f.hash").alias("hash"), F.col("f.delivery_id").alias("delivery_id")
+    )
