@@ -46,10 +46,16 @@ def link_spends(inputs: DataFrame, outputs: DataFrame) -> DataFrame:
 
     A row is a matched pair, an unspent output (input side NULL) or a lone
     input (output side NULL, its outpoint dropped). Height plays no part, so
-    spends inside one block match. Coinbase inputs never match and would all
-    hash to the NULL key, so they bypass the join and are appended as lone
-    inputs. When the inputs carry tx_index and time, they are kept as
-    input_tx_index and input_time for the ledger.
+    spends inside one block match. When the inputs carry tx_index and time,
+    they are kept as input_tx_index and input_time for the ledger.
+
+    The full outer join this describes is run as an inner join (the pairs)
+    and two anti joins (unspent outputs, unresolved inputs) over the same two
+    shuffles by outpoint: adaptive execution can split a skewed partition of
+    each of those, which it cannot do for a full outer join, so even an
+    outpoint named by a large share of all inputs is spread over tasks.
+    Coinbase inputs never match and would all hash to the NULL key, so they
+    bypass the joins and are appended as lone inputs.
     """
     extra = [c for c in ("tx_index", "time") if c in inputs.columns]
     ins = inputs.select(
@@ -70,16 +76,20 @@ def link_spends(inputs: DataFrame, outputs: DataFrame) -> DataFrame:
     )
     spending = ins.where(F.col("coinbase").isNull())
     coinbase = ins.where(F.col("coinbase").isNotNull())
-    cond = (outs["output_txid"] == spending["spent_txid"]) & (outs["output_vout"] == spending["spent_vout"])
     keep = SPEND_COLUMNS + [f"input_{c}" for c in extra]
-    linked = outs.join(spending, cond, "full").select(*keep)
-    lone_coinbase = coinbase.select(
-        *[
-            F.col(c) if c in coinbase.columns else F.lit(None).cast(linked.schema[c].dataType).alias(c)
-            for c in keep
-        ]
+    cond = (outs["output_txid"] == spending["spent_txid"]) & (outs["output_vout"] == spending["spent_vout"])
+    pairs = outs.join(spending, cond, "inner").select(*keep)
+    unspent = outs.join(spending, cond, "left_anti")
+    lone = spending.join(outs, cond, "left_anti")
+
+    def padded(df: DataFrame) -> DataFrame:
+        return df.select(
+            *[F.col(c) if c in df.columns else F.lit(None).cast(pairs.schema[c].dataType).alias(c) for c in keep]
+        )
+
+    return pairs.unionByName(padded(unspent)).unionByName(padded(lone.drop("spent_txid", "spent_vout"))).unionByName(
+        padded(coinbase.drop("spent_txid", "spent_vout"))
     )
-    return linked.unionByName(lone_coinbase)
 
 
 def resolve_inputs(spends: DataFrame) -> DataFrame:
