@@ -150,3 +150,50 @@ def test_largest_transactions(spark, case):
     got = {(r.day, r.rank, r.block_height, r["index"], int(r.outputs_total))
            for r in jobs.largest_transactions(spark, folder, k=3).collect()}
     assert got == want
+
+
+def test_richest_addresses_and_shares(spark, case):
+    folder, *_, built = case
+    balance = Counter()
+    for a, *_, value in built["unspent"]:
+        balance[a] += value
+    for a in built["stats"]:
+        balance.setdefault(a, 0)
+    total = sum(balance.values())
+    ranked = sorted(balance.items(), key=lambda kv: (-kv[1], kv[0]))[:100]
+    got = [(r["rank"], r.address, int(r.balance), r.share) for r in jobs.richest_addresses(spark, folder).orderBy("rank").collect()]
+    assert [(g[0], g[1], g[2]) for g in got] == [(i + 1, a, b) for i, (a, b) in enumerate(ranked)]
+    for (_, _, b, share), (_, want_b) in zip(got, ranked):
+        assert share == pytest.approx(want_b / total) if total else share is None
+
+
+def test_coinbase_payees(spark, case):
+    folder, _, _, canon, built = case
+    blocks, reward = {}, Counter()
+    for o in built["outputs"]:
+        if o["tx_index"] == 0:
+            for a in o["addresses"] or []:
+                blocks.setdefault(a, set()).add(o["block_height"])
+                reward[a] += o["value"]
+    got = {r.address: (r.blocks, int(r.reward), r.block_share) for r in jobs.coinbase_payees(spark, folder).collect()}
+    assert {a: (g[0], g[1]) for a, g in got.items()} == {a: (len(h), reward[a]) for a, h in blocks.items()}
+    for a, g in got.items():
+        assert g[2] == pytest.approx(len(blocks[a]) / len(canon))
+
+
+def test_approximations_meet_their_bounds(spark, case):
+    folder, *_, built = case
+    listings = Counter(a for o in built["outputs"] for a in (o["addresses"] or []))
+    n = sum(listings.values())
+    distinct = jobs.approx_distinct_addresses(spark, folder).first().distinct_addresses
+    assert abs(distinct - len(listings)) <= 0.02 * len(listings)
+    heavy = {r.address: r.listings for r in jobs.approx_top_receivers(spark, folder).collect()}
+    assert {a for a, c in listings.items() if c >= 0.01 * n} <= set(heavy)
+    assert all(listings[a] >= 0.005 * n and abs(c - listings[a]) <= 0.001 * n for a, c in heavy.items())
+    values = sorted(o["value"] for o in built["outputs"])
+    m = len(values)
+    for r in jobs.approx_output_value_quantiles(spark, folder).collect():
+        v = int(r.value)
+        assert v in values
+        lo, hi = values.index(v), m - 1 - values[::-1].index(v)
+        assert lo - 0.01 * m <= r.q * m <= hi + 1 + 0.01 * m

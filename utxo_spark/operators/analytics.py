@@ -49,21 +49,15 @@ def address_balances(stats: DataFrame, unspent: DataFrame) -> DataFrame:
 
 def richest_addresses(balances: DataFrame, k: int = 100) -> DataFrame:
     """The k largest balances with each one's share of all balances."""
-    total = balances.agg(F.sum("balance").alias("total"))
+    total = balances.select(F.sum("balance")).scalar()
     order = [F.col("balance").desc(), F.col("address").asc()]
     top = balances.orderBy(*order).limit(k)
-    return (
-        _ranked(top, *order)
-        .crossJoin(total)
-        .select(
-            "rank",
-            "address",
-            "balance",
-            "unspent_outputs",
-            F.when(F.col("total") != 0, F.col("balance").cast("double") / F.col("total").cast("double")).alias(
-                "share"
-            ),
-        )
+    return _ranked(top, *order).select(
+        "rank",
+        "address",
+        "balance",
+        "unspent_outputs",
+        F.when(total != 0, F.col("balance").cast("double") / total.cast("double")).alias("share"),
     )
 
 
@@ -205,17 +199,17 @@ def coinbase_payees(outputs: DataFrame, canonical: DataFrame) -> DataFrame:
     outputs needs block_height, tx_index, address and value (explode_addresses
     rows with the paying transaction's index).
     """
-    n_blocks = canonical.agg(F.count("*").alias("n_blocks"))
+    n_blocks = canonical.select(F.count("*")).scalar()
     paid = outputs.where(F.col("tx_index") == 0)
     per = paid.groupBy("address").agg(
         F.countDistinct("block_height").alias("blocks"),
         sat_sum("value").alias("reward"),
     )
-    return per.crossJoin(n_blocks).select(
+    return per.select(
         "address",
         "blocks",
         "reward",
-        (F.col("blocks").cast("double") / F.col("n_blocks").cast("double")).alias("block_share"),
+        (F.col("blocks").cast("double") / n_blocks.cast("double")).alias("block_share"),
     )
 
 
@@ -274,12 +268,10 @@ def heavy_receivers(addresses: DataFrame, threshold: float = 0.0075) -> DataFram
     summed map-side before the shuffle; the threshold lies between the
     must-report and must-not-report fractions (1% and 0.5%).
     """
-    total = addresses.agg(F.count("*").alias("total"))
+    total = addresses.select(F.count("*")).scalar()
     per = addresses.groupBy("address").agg(F.count("*").alias("listings"))
-    return (
-        per.crossJoin(total)
-        .where(F.col("listings") >= F.col("total") * threshold)
-        .select("address", F.col("listings").cast("double").alias("listings"))
+    return per.where(F.col("listings") >= total * threshold).select(
+        "address", F.col("listings").cast("double").alias("listings")
     )
 
 

@@ -391,9 +391,9 @@ def append_outcomes(stored: DataFrame, offered: DataFrame) -> DataFrame:
             ~F.col("parent_hash").eqNullSafe(F.col("prev_hash")), F.lit("wrong_parent")
         ),
     )
-    first = checked.where(F.col("fault").isNotNull()).agg(F.min("height").alias("first_fault"))
+    first = checked.where(F.col("fault").isNotNull()).select(F.min("height")).scalar()
     return (
-        checked.crossJoin(first)
+        checked.withColumn("first_fault", first)
         .select(
             F.col("height").cast("bigint").alias("height"),
             "hash",
@@ -414,14 +414,11 @@ def backfill_report(old_canonical: DataFrame, old_inputs: DataFrame, tables: dic
     resolved_inputs counts the spend pairs whose output lies in that block and
     whose input was already indexed.
     """
-    old_best = old_canonical.agg(F.max("height").alias("old_best"))
+    old_best = old_canonical.select(F.max("height")).scalar()
     now = tables["blocks"].select(F.col("height").cast("bigint").alias("height"), "hash")
-    filled = (
-        now.join(old_canonical.select(F.col("height").cast("bigint").alias("height")), "height", "left_anti")
-        .crossJoin(old_best)
-        .where(F.col("height") <= F.col("old_best"))
-        .select("height", "hash")
-    )
+    filled = now.join(
+        old_canonical.select(F.col("height").cast("bigint").alias("height")), "height", "left_anti"
+    ).where(F.col("height") <= old_best)
     indexed = old_inputs.select(
         F.col("block_height").alias("input_block_height"),
         F.col("txid").alias("input_txid"),
