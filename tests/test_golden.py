@@ -236,3 +236,41 @@ def test_pages_concatenate_to_full_history(spark, led):
             last = page[-1]
             cursor = (last.block_height, last.tx_index, last.txid)
         assert seen == full
+
+
+def test_append_rejects_missing_and_wrong_parents(spark):
+    stored = spark.createDataFrame([(0, block_hash(0)), (1, block_hash(1))], "height int, hash string")
+    offered = spark.createDataFrame(
+        [(2, block_hash(2), block_hash(1)), (3, block_hash(3), block_hash(2)), (4, block_hash(4), "f" * 64),
+         (5, block_hash(5), block_hash(4))],
+        "height bigint, hash string, prev_hash string",
+    )
+    got = {r.height: r.outcome for r in mt.append_outcomes(stored, offered).collect()}
+    assert got == {2: "appended", 3: "appended", 4: "wrong_parent", 5: "missing_parent"}
+    gap = spark.createDataFrame([(3, block_hash(3), block_hash(2))], "height bigint, hash string, prev_hash string")
+    assert {r.outcome for r in mt.append_outcomes(stored, gap).collect()} == {"missing_parent"}
+
+
+def test_unconfirmed_rows_count_apart_and_page_last(spark, led):
+    from utxo_spark.operators import ledger as lg
+
+    # The last block's rows, with height and position removed, stand in for unconfirmed ones.
+    def unconfirm(df, height_col, index_col=None):
+        out = df.withColumn(height_col, F.when(F.col(height_col) == 2, F.lit(None)).otherwise(F.col(height_col)))
+        if index_col:
+            out = out.withColumn(index_col, F.when(F.col(height_col).isNull(), F.lit(None)).otherwise(F.col(index_col)))
+        return out
+
+    history = unconfirm(led.history, "block_height", "tx_index")
+    unspent = unconfirm(led.unspent, "block_height")
+    stats = {r.address: r for r in lg.address_stats(history, unspent).collect()}
+    a = stats["A"]
+    assert (a.count_history_confirmed, a.count_history_unconfirmed) == (2, 2)
+    assert (a.count_unspent_confirmed, a.count_unspent_unconfirmed) == (1, 2)
+    assert (int(a.received_confirmed), int(a.received_unconfirmed)) == (6990, 501)
+    cursors = spark.createDataFrame(
+        [(1, "A", None, None, None, 10)],
+        "cursor_id bigint, address string, after_height bigint, after_index int, after_txid string, page_size int",
+    )
+    page = rd.address_history_page(history, cursors).orderBy("rank").collect()
+    assert [r.block_height for r in page] == [0, 1, None, None]
