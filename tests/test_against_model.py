@@ -197,3 +197,33 @@ def test_approximations_meet_their_bounds(spark, case):
         assert v in values
         lo, hi = values.index(v), m - 1 - values[::-1].index(v)
         assert lo - 0.01 * m <= r.q * m <= hi + 1 + 0.01 * m
+
+
+def test_address_clusters_match_union_find(spark, case):
+    folder, *_, built = case
+    parent = {}
+
+    def find(a):
+        while parent[a] != a:
+            parent[a] = parent[parent[a]]
+            a = parent[a]
+        return a
+
+    per_tx = {}
+    for i, o in built["spends"]:
+        if i is not None and o is not None:
+            per_tx.setdefault((i["block_height"], i["txid"]), set()).update(o["addresses"] or [])
+    for addresses in per_tx.values():
+        for a in addresses:
+            parent.setdefault(a, a)
+        first = min(addresses) if addresses else None
+        for a in addresses:
+            ra, rb = find(a), find(first)
+            if ra != rb:
+                parent[max(ra, rb)] = min(ra, rb)
+    groups = {}
+    for a in parent:
+        groups.setdefault(find(a), set()).add(a)
+    want = {a: (min(g), len(g)) for g in groups.values() for a in g}
+    got = {r.address: (r.cluster, r.cluster_size) for r in jobs.address_clusters(spark, folder).collect()}
+    assert got == want

@@ -15,6 +15,7 @@ from utxo_spark.operators import analytics as an
 from utxo_spark.operators import audit as au
 from utxo_spark.operators import canonical as can
 from utxo_spark.operators import chain as ch
+from utxo_spark.operators import clusters as cl
 from utxo_spark.operators import ledger as lg
 from utxo_spark.operators import reads as rd
 from utxo_spark.operators import walk as wk
@@ -542,3 +543,7 @@ def peer_landing_delay(spark: SparkSession, root: str) -> DataFrame:
 
 def largest_transactions(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     return an.largest_transactions(_priced_inputs(ledger(spark, root)), k)
+
+
+def address_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return cl.address_clusters(ledger(spark, root).resolved)
