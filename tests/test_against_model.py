@@ -227,3 +227,22 @@ def test_address_clusters_match_union_find(spark, case):
     want = {a: (min(g), len(g)) for g in groups.values() for a in g}
     got = {r.address: (r.cluster, r.cluster_size) for r in jobs.address_clusters(spark, folder).collect()}
     assert got == want
+
+
+def test_transaction_fees(spark, case):
+    folder, *_, built = case
+    resolved_vins = Counter()
+    for i, o in built["spends"]:
+        if i is not None and o is not None:
+            resolved_vins[(i["block_height"], i["txid"], i["vin"])] += 1
+    coinbase = {(i["block_height"], i["txid"]) for i in built["inputs"] if i["coinbase"] is not None}
+    vins = Counter((i["block_height"], i["txid"]) for i in built["inputs"])
+    resolved = Counter((h, t) for (h, t, _v) in resolved_vins)
+    want = {}
+    for t in built["txs"]:
+        key = (t["block_height"], t["txid"])
+        if key in coinbase or resolved[key] != vins[key]:
+            continue
+        want[(t["block_height"], t["index"])] = built["inputs_total"].get(key, 0) - t["outputs_total"]
+    got = {(r.block_height, r["index"]): int(r.fee) for r in jobs.transaction_fees(spark, folder).collect()}
+    assert got == want

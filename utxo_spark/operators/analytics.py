@@ -75,10 +75,11 @@ def priced_transactions(transactions: DataFrame, inputs: DataFrame, resolved: Da
         .groupBy("block_height", "txid")
         .agg(F.count("*").alias("resolved_inputs"))
     )
+    # A transaction without inputs has every input resolved, so it is priced too.
     return (
         transactions.join(coinbase_tx, ["block_height", "txid"], "left_anti")
-        .join(resolved_n, ["block_height", "txid"], "inner")
-        .where(F.col("resolved_inputs") == F.col("inputs_count"))
+        .join(resolved_n, ["block_height", "txid"], "left")
+        .where(F.coalesce(F.col("resolved_inputs"), F.lit(0)) == F.col("inputs_count"))
     )
 
 
