@@ -43,39 +43,52 @@ def write_ledger(spark: SparkSession, blocks: DataFrame, path: str, laid_out: bo
 
     Each phase reads what the previous one wrote, so the decode runs once and
     no plan carries more than one phase of lineage. Returns the written
-    tables read back. ``laid_out=False`` skips the sorted range layout, for
-    a working copy that is only read whole.
+    tables read back.
+
+    ``laid_out=False`` builds a working copy (for example the index a
+    maintenance job starts from): only the phases other tables are derived
+    from are written (blocks, inputs, outputs, spends, history, stats), and
+    the remaining tables are cheap projections and joins over them.
     """
     scratch = f"{path}/_stage"
-
-    def put(df: DataFrame, name: str) -> None:
-        if laid_out:
-            st.write_table(df, path, name)
-        else:
-            df.write.mode("overwrite").parquet(f"{path}/{name}")
-
     blocks = stage(blocks, f"{scratch}/blocks")
     headers = fl.block_headers(blocks)
     txs = fl.flatten_transactions(blocks)
     inputs_x = stage(fl.input_rows(blocks), f"{scratch}/inputs")
     outputs_x = stage(fl.output_rows(blocks), f"{scratch}/outputs")
-    put(txs, "txs")
-    put(inputs_x.select(*fl.INPUT_COLUMNS), "inputs")
-    put(outputs_x.select(*fl.OUTPUT_COLUMNS), "outputs")
-    outputs = spark.read.parquet(f"{path}/outputs")
-
+    outputs = outputs_x.select(*fl.OUTPUT_COLUMNS)
     spends_x = stage(lg.link_spends(inputs_x, outputs), f"{scratch}/spends")
     spends = spends_x.select(*lg.SPEND_COLUMNS)
-    put(spends, "spends")
     resolved_x = lg.resolve_inputs(spends_x)
     resolved = resolved_x.drop("input_tx_index", "input_time")
-
-    put(lg.transaction_totals(spark.read.parquet(f"{path}/txs"), resolved), "transactions")
-    put(lg.block_totals(headers, resolved), "blocks")
-    put(lg.address_history(fl.explode_addresses(outputs_x), resolved_x), "history")
-    put(lg.address_unspent(spends), "unspent")
+    history = lg.address_history(fl.explode_addresses(outputs_x), resolved_x)
+    unspent = lg.address_unspent(spends)
+
+    if not laid_out:
+        history = stage(history, f"{path}/history")
+        stats = stage(lg.address_stats(history, unspent), f"{path}/stats")
+        return {
+            "blocks": lg.block_totals(headers, resolved),
+            "txs": txs,
+            "inputs": inputs_x.select(*fl.INPUT_COLUMNS),
+            "outputs": outputs,
+            "transactions": lg.transaction_totals(txs, resolved),
+            "spends": spends,
+            "history": history,
+            "unspent": unspent,
+            "stats": stats,
+        }
+
+    st.write_table(txs, path, "txs")
+    st.write_table(inputs_x.select(*fl.INPUT_COLUMNS), path, "inputs")
+    st.write_table(outputs, path, "outputs")
+    st.write_table(spends, path, "spends")
+    st.write_table(lg.transaction_totals(spark.read.parquet(f"{path}/txs"), resolved), path, "transactions")
+    st.write_table(lg.block_totals(headers, resolved), path, "blocks")
+    st.write_table(history, path, "history")
+    st.write_table(unspent, path, "unspent")
     tables = st.read_index(spark, path, ["history", "unspent"])
-    put(lg.address_stats(tables["history"], tables["unspent"]), "stats")
+    st.write_table(lg.address_stats(tables["history"], tables["unspent"]), path, "stats")
     return st.read_index(spark, path, INDEX_TABLES)
 
 
