@@ -227,3 +227,20 @@ def test_kth_smallest(spark, k):
 
     df = spark.createDataFrame([(v,) for v in [50, 3, 9000, 7, 7, 12, 4100, 1, 8]], "height bigint")
     assert kth_smallest(df, "height", k, bucket_width=16) == sorted([50, 3, 9000, 7, 7, 12, 4100, 1, 8])[k - 1]
+
+
+def test_recorded_fetch_returns_only_checked_blocks(spark, data_dir):
+    import os
+
+    from utxo_spark import jobs
+
+    root = os.path.join(data_dir, "sf0.01")
+    replies = jobs.node_replies(spark, root)
+    triaged = {r.reply_id: r for r in nr.triage_node_replies(replies).collect()}
+    fetched = jobs.fetch_blocks(spark, root).collect()
+    assert fetched
+    for row in fetched:
+        t = triaged[row.reply_id]
+        assert t.status == "ok" and t.call in ("getblock", "rest_block") and t.result_hash == row.hash
+    docs = nr.fetched_block_docs(replies, nr.triage_node_replies(replies))
+    assert bd.quarantine_block_docs(docs).count() == 0

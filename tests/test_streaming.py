@@ -77,3 +77,33 @@ def test_daily_receiving_addresses_within_five_percent(spark, streamed):
     assert set(got) == set(exact)
     for day, n in exact.items():
         assert abs(got[day] - n) <= 0.05 * n
+
+
+def _bag(df):
+    from collections import Counter
+
+    def frozen(v):
+        if isinstance(v, list):
+            return tuple(frozen(x) for x in v)
+        if isinstance(v, bytearray):
+            return bytes(v)
+        return v
+
+    return Counter(tuple(frozen(v) for v in r) for r in df.collect())
+
+
+def test_replayed_batch_changes_nothing(spark, data_dir, tmp_path):
+    """A batch run again under the same id, as after a restart, leaves every table as it was."""
+    docs = spark.read.parquet(os.path.join(data_dir, "odd", "block_docs.parquet"))
+    state = ig.StreamState(spark, str(tmp_path / "state"))
+    opts = ig.StreamOptions(sketches=True, promote=True)
+    ig._land_batch(state, opts, docs, 0)
+    before = {name: _bag(df) for name, df in state.index().items()}
+    quarantined = _bag(state.quarantine())
+    ig._land_batch(state, opts, docs, 0)
+    assert _bag(state.quarantine()) == quarantined
+    assert {name: _bag(df) for name, df in state.index().items()} == before
+    # The same rows in a later batch are copies of deliveries already seen.
+    ig._land_batch(state, opts, docs, 1)
+    assert _bag(state.quarantine()) == quarantined
+    assert state.read("headers", ig.HEADER_SCHEMA).where("batch = 1").count() == 0
