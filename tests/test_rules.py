@@ -244,3 +244,23 @@ def test_recorded_fetch_returns_only_checked_blocks(spark, data_dir):
         assert t.status == "ok" and t.call in ("getblock", "rest_block") and t.result_hash == row.hash
     docs = nr.fetched_block_docs(replies, nr.triage_node_replies(replies))
     assert bd.quarantine_block_docs(docs).count() == 0
+
+
+def test_sync_fails_on_an_absent_block(spark, data_dir, scratch_dir):
+    import os
+
+    from utxo_spark import jobs
+    from utxo_spark.plans import sync as sy
+
+    root = os.path.join(data_dir, "sf0.001")
+    docs = jobs.landed_docs(spark, root)
+    best = ch.best_height(jobs.ledger(spark, root).canonical)
+    t0 = datetime(2026, 1, 1)
+    # A node reading five blocks above the index and a reply saying the next block is absent, made up for the test.
+    readings = spark.createDataFrame(
+        [(1, "n1", t0, best + 5, None)], "reading_id bigint, node string, read_at timestamp, tip_height bigint, tip_hash string"
+    )
+    body = json.dumps({"result": None, "error": {"code": -8, "message": "out of range"}, "id": 7})
+    replies = spark.createDataFrame([(1, best + 1, "getblockhash", 7, None, 200, body, t0)], fe.REPLY_SCHEMA)
+    with pytest.raises(sy.AbsentBlock):
+        sy.sync_from_node(spark, docs, replies, readings, None, os.path.join(scratch_dir, "index"), "t")
