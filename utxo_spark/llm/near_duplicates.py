@@ -23,11 +23,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from utxo_spark.llm import count_min
-from utxo_spark.llm.near_signatures import shingle_sets, signatures
+from utxo_spark.llm.near_signatures import FEW, shingle_sets, signatures
 from utxo_spark.llm.shared import merge_all, stage
 from utxo_spark.llm.words import mix, slices
 from utxo_spark.operators.clusters import connected_components
@@ -82,7 +82,7 @@ def shingled(docs: DataFrame, length: int = SHINGLE_WORDS) -> DataFrame:
 
 
 def _signed(docs: DataFrame, length: int, percent: int) -> DataFrame:
-    """(signature, node, least) of all different sets; a copy may appear once a task."""
+    """(signature, node) of all different sets; a copy may appear once a task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = _Seen()
@@ -91,13 +91,10 @@ def _signed(docs: DataFrame, length: int, percent: int) -> DataFrame:
             name, _ = _names(shingle, text, rows.num_rows)
             new = seen.new(name)
             own = new[text]
-            signature, of, least = signatures(shingle[own], text[own], rows.num_rows, percent)
-            yield pa.record_batch(
-                [pa.array(signature.view(np.int64)), pa.array(name[of]), pa.array(least)],
-                ["signature", "node", "least"],
-            )
+            signature, of = signatures(shingle[own], text[own], rows.num_rows, percent)
+            yield pa.record_batch([pa.array(signature.view(np.int64)), pa.array(name[of])], ["signature", "node"])
 
-    return docs.select("text").mapInArrow(run, "signature long, node long, least int")
+    return docs.select("text").mapInArrow(run, "signature long, node long")
 
 
 def _sets(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
@@ -153,6 +150,29 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.select("u", "v").join(left, "u").join(right, "v").mapInArrow(run, "u long, v long")
 
 
+def _least_shared(size: Column, percent: int) -> Column:
+    """Signatures that two similar sets have in common at least, if the smaller one has this size."""
+    differ = F.floor((100 - percent) * 2 * size / (100 + percent))
+    return F.when(size < FEW, 1).otherwise(1 + F.floor(differ / 8))
+
+
+def _met(signed: DataFrame, named: DataFrame, percent: int) -> DataFrame:
+    """(signature, node, size, root) where different sets meet; root is the smallest of them."""
+    signed = signed.repartition("signature")
+    # The bounds read the same shuffle as the rows they are joined to. Few
+    # signatures have two sets, so their side is hashed and the rows stay unsorted.
+    bounds = signed.groupBy("signature").agg(F.min("node").alias("root"), F.max("node").alias("top"))
+    bounds = bounds.where("root < top").select("signature", "root")
+    met = stage(signed.join(bounds.hint("shuffle_hash"), "signature").distinct(), "near-met")
+    # A similar set has at least ``percent`` percent of the size, and is met as often as its size asks for.
+    sizes = named.where("node is not null").groupBy("node").agg(F.first("n_shingles").alias("size"))
+    smallest = F.ceil(F.col("size") * percent / 100)
+    often = met.groupBy("node").count().join(sizes, "node").where(F.col("count") >= _least_shared(smallest, percent))
+    met = met.join(often.select("node", "size"), "node").drop("root")
+    roots = met.groupBy("signature").agg(F.min("node").alias("root"), F.max("node").alias("top")).where("root < top")
+    return stage(met.join(roots.drop("top"), "signature"), "near-met-often")
+
+
 def near_duplicate_groups(docs: DataFrame, length: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """(doc_id, n_shingles, component_id) per row of ``docs`` (doc_id, text).
 
@@ -162,10 +182,7 @@ def near_duplicate_groups(docs: DataFrame, length: int = SHINGLE_WORDS, percent:
     its group, or null.
     """
     named = stage(shingled(docs, length), "near-sets")
-    signed = _signed(docs, length, percent).repartition("signature")
-    # The bounds reuse the shuffle of the rows they are joined to.
-    bounds = signed.groupBy("signature").agg(F.min("node").alias("root"), F.max("node").alias("top"))
-    met = stage(signed.join(bounds.where("root < top").drop("top"), "signature"), "near-met")
+    met = _met(_signed(docs, length, percent), named, percent)
     stars = stage(
         met.where("node != root")
         .groupBy(F.col("node").alias("u"), F.col("root").alias("v"))
@@ -175,7 +192,7 @@ def near_duplicate_groups(docs: DataFrame, length: int = SHINGLE_WORDS, percent:
     sets = stage(_sets(docs, met.select("node").distinct(), length), "near-elements")
     best = stars.groupBy("u").agg(F.max_by("v", F.struct("shared", "v")).alias("v"))
     links = stage(_linked(best, sets, percent), "near-links")
-    for pairs in (lambda group: _apart(stars, group), lambda group: _met_apart(met, group)):
+    for pairs in (lambda group: _apart(stars, group), lambda group: _met_apart(met, group, percent)):
         more = stage(_linked(pairs(_groups(links)), sets, percent), "near-links")
         links = links.unionByName(more)
     groups = _groups(links)
@@ -216,17 +233,18 @@ def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     return pairs.where("u_part != v_part").select("u", "v")
 
 
-def _met_apart(met: DataFrame, groups: DataFrame) -> DataFrame:
+def _met_apart(met: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Sets of different groups that share enough signatures to be similar, each pair once."""
-    part = met.join(groups, "node", "left").select("signature", "node", "least", F.coalesce("component", "node").alias("part"))
+    part = met.join(groups, "node", "left").select("signature", "node", "size", F.coalesce("component", "node").alias("part"))
     mixed = part.groupBy("signature").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
     part = stage(part.join(mixed.select("signature"), "signature", "left_semi").distinct(), "near-apart")
-    a = part.select("signature", F.col("node").alias("u"), F.col("part").alias("u_part"), F.col("least").alias("u_least"))
-    b = part.select("signature", F.col("node").alias("v"), F.col("part").alias("v_part"), F.col("least").alias("v_least"))
+    a = part.select("signature", F.col("node").alias("u"), F.col("part").alias("u_part"), F.col("size").alias("u_size"))
+    b = part.select("signature", F.col("node").alias("v"), F.col("part").alias("v_part"), F.col("size").alias("v_size"))
+    small, large = F.least("u_size", "v_size"), F.greatest("u_size", "v_size")
     return (
         a.join(b, "signature")
-        .where("u < v and u_part != v_part")
+        .where((F.col("u") < F.col("v")) & (F.col("u_part") != F.col("v_part")) & (100 * small >= percent * large))
         .groupBy("u", "v")
-        .agg(F.count("*").alias("shared"), F.min(F.least("u_least", "v_least")).alias("least"))
-        .where("shared >= least")
+        .agg(F.count("*").alias("shared"), F.min(small).alias("small"))
+        .where(F.col("shared") >= _least_shared(F.col("small"), percent))
     )

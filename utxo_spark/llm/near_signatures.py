@@ -15,6 +15,9 @@ The number of segments and their kind are chosen for each band of set sizes by
 that small subsets would bring together. A set is written in its own band and,
 if a similar set can lie in the next band, in that band too.
 
+Larger sets are written with some more segments than that, so that two similar
+sets meet several times and a single chance meeting can be told from them.
+
 Empty subsets mean nothing and are never written. A set that is left with too
 few segments for its H (a matter of a few short texts) is also written under
 the next of a series of independent segmentations, until one bears enough:
@@ -34,6 +37,8 @@ from utxo_spark.llm.words import LOWER, Words, find_words, mix, run_hashes, word
 # costs to compare two sets, counted in written signatures.
 SHARED = 0.1
 COMPARE = 100.0
+# Sets of at least this size share more than one signature with a similar set.
+FEW = 64
 # A set is in band b if its size is from 2**b to 2**(b + 1) - 1.
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -58,6 +63,8 @@ def allocate(band: int, percent: int) -> tuple[int, bool]:
         return used * (1 + COMPARE * SHARED**subset)
 
     plans = [(max(1, -(-need // 2)), True), (need + need * 2 // 5, False)]
+    if top >= FEW:
+        return plans[1]
     return min(plans, key=lambda plan: cost(*plan)) if need > 1 else (1, False)
 
 
@@ -87,14 +94,8 @@ def shingle_sets(texts, length: int, case: np.ndarray = LOWER) -> tuple[Words, n
     return words, key & np.uint64((1 << 54) - 1), (key >> np.uint64(54)).astype(np.int64)
 
 
-def signatures(
-    shingle: np.ndarray, text: np.ndarray, texts: int, percent: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(signature, text, least) of every set that could be similar to a different one.
-
-    Two similar sets have at least as many signatures in common as the smaller
-    ``least`` of the two says.
-    """
+def signatures(shingle: np.ndarray, text: np.ndarray, texts: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """(signature, text) of every set that could be similar to a different one."""
     size = np.bincount(text, minlength=texts)
     band = np.frexp(np.maximum(size, 1))[1] - 1
     out = []
@@ -106,12 +107,13 @@ def signatures(
         for b in np.unique(band[now]):
             out += _of_band(shingle, text, now & (band == b), differ, int(b) + up, percent)
     if not out:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int32)
-    return tuple(np.concatenate(x) for x in zip(*out, strict=True))
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    return np.concatenate([x for x, _ in out]), np.concatenate([x for _, x in out])
 
 
-def _of_band(shingle, text, chosen, differ, band, percent) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _of_band(shingle, text, chosen, differ, band, percent) -> list[tuple[np.ndarray, np.ndarray]]:
     segments, deletions = allocate(band, percent)
+    needed = differ + (1 if 2 ** (band + 1) <= FEW else 1 + differ // 8)
     out, salt = [], 0
     while chosen.any():
         own = chosen[text]
@@ -129,20 +131,19 @@ def _of_band(shingle, text, chosen, differ, band, percent) -> list[tuple[np.ndar
         name = mix(total + (np.arange(cells, dtype=np.uint64) % np.uint64(segments) + np.uint64(1)) * _ODD)
         bears = np.bincount(who, np.minimum(count[full], 1 + deletions), len(chosen)).astype(np.int64)
         if deletions:
-            out.append((name[full], who, np.ones(len(who), np.int32)))
+            out.append((name[full], who))
             less = mix(total[part] - spread + (part.astype(np.uint64) % np.uint64(segments) + np.uint64(1)) * _ODD)
             more = count[part] > 1
-            out.append((less[more], of[more], np.ones(int(more.sum()), np.int32)))
+            out.append((less[more], of[more]))
         else:
             # At most differ segments are unequal, so the first differ + n of both
             # sets in one common order share n segments; large subsets come first,
             # as they bring the fewest unrelated sets together.
-            least = np.where(bears > differ, np.minimum(bears - differ, 1 + differ // 8), 1).astype(np.int32)
             order = np.lexsort((name[full], -count[full], who))
             who, chosen_name = who[order], name[full][order]
             rank = np.arange(len(who)) - np.searchsorted(who, who)
-            keep = rank < differ[who] + least[who]
-            out.append((chosen_name[keep], who[keep], least[who[keep]]))
-        chosen = chosen & (bears <= differ)
+            keep = rank < needed[who]
+            out.append((chosen_name[keep], who[keep]))
+        chosen = chosen & (bears < needed)
         salt += 1
     return out
