@@ -6,11 +6,11 @@ one, named by a 64-bit digest of the set.
 
 1. Every set is written under signatures that any similar set shares with it
    (``near_signatures``). One shuffle by signature brings them together.
-2. Each set is compared with the smallest-named set under one of its
-   signatures, the one it shares most signatures with. That already ties the
-   members of a large group of copies together without meeting in pairs.
-3. What is still apart is compared with its other smallest-named partners, and
-   last every two sets that share enough signatures and are not in one group
+2. Each set is compared with the most central set under one of its signatures,
+   the one it shares most signatures with. That already ties the members of a
+   large group of copies together without meeting in pairs.
+3. What is still apart is compared with its other central partners, and last
+   every two sets that share enough signatures and are not in one group
    yet. No link between two groups is missed, and links within a group are
    never all listed.
 
@@ -23,11 +23,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from utxo_spark.llm import count_min
-from utxo_spark.llm.near_signatures import FEW, shingle_sets, signatures
+from utxo_spark.llm.near_signatures import FEW, SPARE, shingle_sets, signatures
 from utxo_spark.llm.shared import merge_all, stage
 from utxo_spark.llm.words import mix, slices
 from utxo_spark.operators.clusters import connected_components
@@ -126,19 +126,20 @@ def _sets(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
     return docs.select("text").mapInArrow(run, "node long, elements binary").dropDuplicates(["node"])
 
 
+def _elements(packed: pa.Buffer) -> np.ndarray:
+    out = np.zeros((len(packed) // SHINGLE_BYTES, 8), np.uint8)
+    out[:, :SHINGLE_BYTES] = np.frombuffer(packed, np.uint8).reshape(-1, SHINGLE_BYTES)
+    return out.view(np.uint64)[:, 0]
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (u, v) whose sets are similar enough."""
 
-    def elements(packed: memoryview) -> np.ndarray:
-        out = np.zeros((len(packed) // SHINGLE_BYTES, 8), np.uint8)
-        out[:, :SHINGLE_BYTES] = np.frombuffer(packed, np.uint8).reshape(-1, SHINGLE_BYTES)
-        return out.view(np.uint64)[:, 0]
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             keep = []
             for a, b in zip(rows.column("a"), rows.column("b"), strict=True):
-                a, b = elements(a.as_buffer()), elements(b.as_buffer())
+                a, b = _elements(a.as_buffer()), _elements(b.as_buffer())
                 both = np.concatenate([a, b])
                 both.sort()
                 common = int((both[1:] == both[:-1]).sum())
@@ -153,11 +154,11 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _least_shared(size: Column, percent: int) -> Column:
     """Signatures that two similar sets have in common at least, if the smaller one has this size."""
     differ = F.floor((100 - percent) * 2 * size / (100 + percent))
-    return F.when(size < FEW, 1).otherwise(1 + F.floor(differ / 8))
+    return F.when(size < FEW, 1).otherwise(1 + F.floor(differ / SPARE))
 
 
 def _met(signed: DataFrame, named: DataFrame, percent: int) -> DataFrame:
-    """(signature, node, size, root) where different sets meet; root is the smallest of them."""
+    """(signature, node, size, root) where different sets meet; root is the most central of them."""
     signed = signed.repartition("signature")
     # The bounds read the same shuffle as the rows they are joined to. Few
     # signatures have two sets, so their side is hashed and the rows stay unsorted.
@@ -168,9 +169,13 @@ def _met(signed: DataFrame, named: DataFrame, percent: int) -> DataFrame:
     sizes = named.where("node is not null").groupBy("node").agg(F.first("n_shingles").alias("size"))
     smallest = F.ceil(F.col("size") * percent / 100)
     often = met.groupBy("node").count().join(sizes, "node").where(F.col("count") >= _least_shared(smallest, percent))
-    met = met.join(often.select("node", "size"), "node").drop("root")
-    roots = met.groupBy("signature").agg(F.min("node").alias("root"), F.max("node").alias("top")).where("root < top")
-    return stage(met.join(roots.drop("top"), "signature"), "near-met-often")
+    # The original of many edited copies meets others under nearly all its signatures, a copy
+    # only where it is unedited. The set met most for its size is therefore compared with first.
+    often = often.select("node", "size", (F.col("count") / F.col("size")).alias("central"))
+    met = met.drop("root").join(often, "node")
+    roots = met.groupBy("signature").agg(F.max(F.struct("central", "node")).alias("root"), F.count("*").alias("sets"))
+    roots = roots.where("sets > 1").select("signature", F.col("root.node").alias("root"))
+    return stage(met.drop("central").join(roots, "signature"), "near-met-often")
 
 
 def near_duplicate_groups(docs: DataFrame, length: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -192,7 +197,7 @@ def near_duplicate_groups(docs: DataFrame, length: int = SHINGLE_WORDS, percent:
     sets = stage(_sets(docs, met.select("node").distinct(), length), "near-elements")
     best = stars.groupBy("u").agg(F.max_by("v", F.struct("shared", "v")).alias("v"))
     links = stage(_linked(best, sets, percent), "near-links")
-    for pairs in (lambda group: _apart(stars, group), lambda group: _met_apart(met, group, percent)):
+    for pairs in (lambda group: _apart(stars, group), lambda group: _met_apart(met, group, sets, percent)):
         more = stage(_linked(pairs(_groups(links)), sets, percent), "near-links")
         links = links.unionByName(more)
     groups = _groups(links)
@@ -233,18 +238,40 @@ def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     return pairs.where("u_part != v_part").select("u", "v")
 
 
-def _met_apart(met: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Sets of different groups that share enough signatures to be similar, each pair once."""
+def _met_apart(met: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs of sets of different groups that may still be similar, each once.
+
+    The shingles of the sets left are put in one order, the rarest first. Two
+    similar sets have one of their first shingles in common. A set that is for
+    the most part a common passage begins with what is its own and meets nobody.
+    """
     part = met.join(groups, "node", "left").select("signature", "node", "size", F.coalesce("component", "node").alias("part"))
     mixed = part.groupBy("signature").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-    part = stage(part.join(mixed.select("signature"), "signature", "left_semi").distinct(), "near-apart")
-    a = part.select("signature", F.col("node").alias("u"), F.col("part").alias("u_part"), F.col("size").alias("u_size"))
-    b = part.select("signature", F.col("node").alias("v"), F.col("part").alias("v_part"), F.col("size").alias("v_size"))
-    small, large = F.least("u_size", "v_size"), F.greatest("u_size", "v_size")
+    left = part.join(mixed.select("signature"), "signature", "left_semi").select("node", "size", "part").distinct()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            own = [_elements(x.as_buffer()) for x in rows.column("elements")]
+            row = pa.array(np.repeat(np.arange(len(own)), [len(x) for x in own]))
+            named = rows.select(["node", "size", "part"]).take(row)
+            yield named.append_column("element", pa.array(np.concatenate(own).astype(np.int64)))
+
+    schema = "node long, size long, part long, element long"
+    elements = stage(left.join(sets, "node").select("node", "size", "part", "elements").mapInArrow(run, schema), "near-left")
+    by_part = elements.groupBy("element", "part").agg(F.count("*").alias("n"))
+    common = by_part.groupBy("element").agg(
+        F.sum("n").alias("n"), F.count("*").alias("parts"), F.max_by("part", F.struct("n", "part")).alias("main")
+    )
+    order = F.row_number().over(Window.partitionBy("node").orderBy("n", "element"))
+    first = F.floor(F.col("size") * (100 - percent) / 100) + 1
+    head = elements.join(common, "element").withColumn("rank", order).where((F.col("rank") <= first) & (F.col("parts") > 1))
+    head = stage(head.select("element", "node", "size", "part", "main"), "near-heads")
+    # The largest group under a shingle is not paired with itself.
+    a = head.where("part != main").select("element", *(F.col(x).alias(f"a_{x}") for x in ("node", "size", "part")))
+    alike = F.least("size", "a_size") * 100 >= F.greatest("size", "a_size") * percent
     return (
-        a.join(b, "signature")
-        .where((F.col("u") < F.col("v")) & (F.col("u_part") != F.col("v_part")) & (100 * small >= percent * large))
-        .groupBy("u", "v")
-        .agg(F.count("*").alias("shared"), F.min(small).alias("small"))
-        .where(F.col("shared") >= _least_shared(F.col("small"), percent))
+        a.join(head, "element")
+        .where((F.col("part") != F.col("a_part")) & alike)
+        .select(F.least("node", "a_node").alias("u"), F.greatest("node", "a_node").alias("v"))
+        .distinct()
     )

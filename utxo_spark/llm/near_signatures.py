@@ -39,6 +39,8 @@ SHARED = 0.1
 COMPARE = 100.0
 # Sets of at least this size share more than one signature with a similar set.
 FEW = 64
+# One more for so many differences that the two may have.
+SPARE = 8
 # A set is in band b if its size is from 2**b to 2**(b + 1) - 1.
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -113,7 +115,7 @@ def signatures(shingle: np.ndarray, text: np.ndarray, texts: int, percent: int)
 
 def _of_band(shingle, text, chosen, differ, band, percent) -> list[tuple[np.ndarray, np.ndarray]]:
     segments, deletions = allocate(band, percent)
-    needed = differ + (1 if 2 ** (band + 1) <= FEW else 1 + differ // 8)
+    needed = differ + (1 if 2 ** (band + 1) <= FEW else 1 + differ // SPARE)
     out, salt = [], 0
     while chosen.any():
         own = chosen[text]
