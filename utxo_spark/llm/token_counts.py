@@ -16,18 +16,29 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from utxo_spark.llm.shared import stage
 
-# Different words whose counts a task remembers.
-REMEMBERED = 500_000
+# Different words whose counts a worker process remembers, from one task to the next.
+REMEMBERED = 1_000_000
 SCHEMA = "tokenizer string, digest binary, n_tokens long"
 
 
+@lru_cache(1)
+def _worker(definition: bytes) -> tuple[Tokenizer, dict[bytes, int]]:
+    """The tokenizer and the counts of the words that this process has met."""
+    encoder = Tokenizer.from_buffer(definition)
+    encoder.no_truncation()
+    encoder.no_padding()
+    return encoder, {}
+
+
 def content_digest(text: Column) -> Column:
     """A 256-bit digest of a text without differences in white space."""
     spaced = F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " ")
@@ -39,12 +50,7 @@ def _encoded(texts: DataFrame, tokenizer: bytes) -> DataFrame:
     definition = texts.sparkSession.sparkContext.broadcast(tokenizer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        encoder = Tokenizer.from_buffer(definition.value)
-        encoder.no_truncation()
-        encoder.no_padding()
-        known: dict[bytes, int] = {}
+        encoder, known = _worker(definition.value)
         for batch in batches:
             counts = []
             for text in batch.column("text"):
