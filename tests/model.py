@@ -12,8 +12,8 @@ import re
 from collections import defaultdict
 from decimal import Decimal
 
-HASH = re.compile(r"^[0-9a-fA-F]{64}$")
-HEX = re.compile(r"^([0-9a-fA-F]{2})*$")
+HASH = re.compile(r"^[0-9a-fA-F]{64}\Z")
+HEX = re.compile(r"^([0-9a-fA-F]{2})*\Z")
 INPUT_KEYS = {"coinbase", "txid", "vout", "sequence", "scriptSig", "txinwitness"}
 MAX_U32 = 2**32 - 1
 

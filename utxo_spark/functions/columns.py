@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from utxo_spark.config import MAX_U32, SATOSHI_PER_COIN
 
 # A block hash or txid on the wire: exactly 64 hex digits, either case.
-HASH_PATTERN = r"^[0-9a-fA-F]{64}$"
+HASH_PATTERN = r"^[0-9a-fA-F]{64}\z"
 # Raw bytes on the wire: hex of even length, either case.
-EVEN_HEX_PATTERN = r"^([0-9a-fA-F]{2})*$"
+EVEN_HEX_PATTERN = r"^([0-9a-fA-F]{2})*\z"
 # A decimal integer as typed by a caller.
-DECIMAL_INTEGER_PATTERN = r"^[0-9]+$"
+DECIMAL_INTEGER_PATTERN = r"^[0-9]+\z"
 
 SAT = "decimal(30,0)"
 SAT_SUM = "decimal(38,0)"

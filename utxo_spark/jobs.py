@@ -47,7 +47,8 @@ def ledger(spark: SparkSession, root: str) -> Ledger:
 
 
 def quarantine_block_docs(spark: SparkSession, root: str) -> DataFrame:
-    return bd.quarantine_block_docs(landed_docs(spark, root))
+    faulty = bd.quarantine_block_docs(landed_docs(spark, root))
+    return st.staged(spark, {"quarantine": faulty}, "quarantine")["quarantine"]
 
 
 def read_block_docs(spark: SparkSession, root: str) -> DataFrame:
@@ -90,7 +91,7 @@ def explode_addresses(spark: SparkSession, root: str) -> DataFrame:
 
 
 def link_spends(spark: SparkSession, root: str) -> DataFrame:
-    return ledger(spark, root).spends
+    return st.written(ledger(spark, root).spends, "spends")
 
 
 def resolve_inputs(spark: SparkSession, root: str) -> DataFrame:
@@ -98,11 +99,11 @@ def resolve_inputs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def transaction_totals(spark: SparkSession, root: str) -> DataFrame:
-    return ledger(spark, root).transactions
+    return st.written(ledger(spark, root).transactions, "transactions")
 
 
 def block_totals(spark: SparkSession, root: str) -> DataFrame:
-    return ledger(spark, root).blocks
+    return st.written(ledger(spark, root).blocks, "blocks")
 
 
 def link_next_hash(spark: SparkSession, root: str) -> DataFrame:
@@ -111,11 +112,11 @@ def link_next_hash(spark: SparkSession, root: str) -> DataFrame:
 
 
 def address_history(spark: SparkSession, root: str) -> DataFrame:
-    return ledger(spark, root).history
+    return st.written(ledger(spark, root).history, "history")
 
 
 def address_unspent(spark: SparkSession, root: str) -> DataFrame:
-    return ledger(spark, root).unspent
+    return st.written(ledger(spark, root).unspent, "unspent")
 
 
 def history_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -127,7 +128,7 @@ def unspent_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def address_stats(spark: SparkSession, root: str) -> DataFrame:
-    return ledger(spark, root).stats
+    return st.written(ledger(spark, root).stats, "stats")
 
 
 # Questions over the index -----------------------------------------------------
@@ -388,7 +389,7 @@ def rollback_blocks(spark: SparkSession, root: str, from_height: int | None = No
         best = ch.best_height(led.canonical)
         from_height = 0 if best is None else best - 10
     existing = bl.write_ledger(spark, led.blocks_content, st.shared_folder(spark, "rollback"), laid_out=False)
-    return mt.rollback_tables(existing, from_height)["stats"]
+    return st.staged(spark, mt.rollback_tables(existing, from_height), "rolled-back")["stats"]
 
 
 def append_blocks(spark: SparkSession, root: str) -> DataFrame:
@@ -403,7 +404,7 @@ def append_blocks(spark: SparkSession, root: str) -> DataFrame:
     offered = blocks.where(F.col("height") >= F.lit(m))
     outcomes = mt.append_outcomes(existing["blocks"].select("height", "hash"), offered.select("height", "hash", "prev_hash"))
     appended = offered.join(outcomes.where(F.col("outcome") == "appended").select("height"), "height", "left_semi")
-    updated = mt.append_tables(existing, appended)["blocks"]
+    updated = st.staged(spark, mt.append_tables(existing, appended), "appended")["blocks"]
     # An appended block is reported as such once it is in the updated index.
     stored = updated.select(F.col("height").cast("bigint").alias("height"), F.col("hash").alias("stored_hash"))
     return outcomes.join(stored, "height", "left").select(
@@ -437,6 +438,7 @@ def backfill_gaps(spark: SparkSession, root: str) -> DataFrame:
     existing = bl.write_ledger(spark, old.blocks_content, f"{folder}/old", laid_out=False)
     content = bl.stage(new.blocks_content, f"{folder}/landed")
     tables, _ = mt.reconcile_tables(existing, old.canonical, content)
+    tables = st.staged(spark, tables, "backfilled")
     return mt.backfill_report(old.canonical, existing["inputs"], tables)
 
 
@@ -451,6 +453,7 @@ def reorg_replace(spark: SparkSession, root: str) -> DataFrame:
     existing = bl.write_ledger(spark, can.canonical_content(led.docs, first), f"{folder}/first", laid_out=False)
     content = bl.stage(led.blocks_content, f"{folder}/landed")
     tables, _ = mt.reconcile_tables(existing, first.select("height", "hash"), content)
+    tables = st.staged(spark, tables, "reorganised")
     stored = tables["blocks"].select(F.col("height").cast("bigint").alias("height"), F.col("hash").alias("stored"))
     report = mt.reorg_report(led.accepted, led.canonical)
     return report.join(stored, "height", "left").select(
@@ -468,7 +471,8 @@ def fetch_blocks(spark: SparkSession, root: str) -> DataFrame:
 
 def _ingest(spark: SparkSession, root: str, name: str, **options) -> ig.StreamState:
     """Stream the landed documents of a folder through the ingestion job until caught up."""
-    source = ig.doc_stream(spark, root, "block_docs.parquet")
+    # Spark streams a single file only when its path is a pattern.
+    source = ig.doc_stream(spark, root, "block_docs.parque[t]")
     return ig.run_ingest(spark, source, st.shared_folder(spark, name), ig.StreamOptions(**options))
 
 

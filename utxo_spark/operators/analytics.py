@@ -93,7 +93,7 @@ def transaction_fees(transactions: DataFrame, inputs: DataFrame, resolved: DataF
         "txid",
         fee.alias("fee"),
         F.col("size").cast("int").alias("size"),
-        (fee.cast("double") / F.col("size").cast("double")).alias("fee_rate"),
+        F.try_divide(fee.cast("double"), F.col("size").cast("double")).alias("fee_rate"),
     )
 
 
@@ -371,5 +371,5 @@ def largest_transactions(transactions: DataFrame, k: int = 10, salts: int = TOP_
         "txid",
         "outputs_total",
         fee.cast("decimal(38,0)").alias("fee"),
-        (fee.cast("double") / F.col("size").cast("double")).alias("fee_rate"),
+        F.try_divide(fee.cast("double"), F.col("size").cast("double")).alias("fee_rate"),
     )

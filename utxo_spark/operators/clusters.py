@@ -22,8 +22,6 @@ from pyspark.sql import functions as F
 
 from utxo_spark.sources.store import cut_lineage
 
-MAX_ROUNDS = 64
-
 
 def input_owner_edges(resolved: DataFrame) -> DataFrame:
     """(u, v) edges linking each input address to the smallest input address of its transaction."""
@@ -64,11 +62,11 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.unionByName(kept).where(F.col("u") != F.col("v")).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of an undirected edge list (u, v); the
     component is named by its smallest node."""
     current = cut_lineage(edges.select("u", "v").where(F.col("u") != F.col("v")).distinct())
-    for _ in range(max_rounds):
+    while True:
         current = cut_lineage(_small_star(_large_star(current)))
         # Edges always point from the larger node to the smaller one, so the
         # rounds are done when the edges form stars: no edge points at a node
@@ -76,8 +74,6 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
         inner = current.join(current.select(F.col("u").alias("v")).distinct(), "v", "left_semi")
         if inner.limit(1).count() == 0:
             break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     nodes = _both_ways(current).select(F.col("u").alias("node")).distinct()
     # After convergence every component is a star around its smallest node.
     pointer = current.groupBy("u").agg(F.min("v").alias("c"))

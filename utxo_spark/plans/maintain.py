@@ -462,11 +462,6 @@ def reorg_report(accepted: DataFrame, canonical: DataFrame) -> DataFrame:
     )
 
 
-def reorg_tables(t: dict[str, DataFrame], from_height: int, blocks: DataFrame) -> dict[str, DataFrame]:
-    """Replace the stored blocks from a height up: roll back, then append the new run."""
-    return append_tables(rollback_tables(t, from_height), blocks.where(F.col("height") >= from_height))
-
-
 def reconcile_tables(
     t: dict[str, DataFrame], stored: DataFrame, blocks: DataFrame
 ) -> tuple[dict[str, DataFrame], int | None]:

@@ -89,7 +89,7 @@ def _parsed(docs: DataFrame) -> DataFrame:
         "peer",
         F.from_json("doc", RAW_DOC_SCHEMA, _RAW_OPTIONS).alias("r"),
         F.from_json("doc", TYPED_DOC_SCHEMA).alias("t"),
-        (~F.ltrim("doc").startswith("{")).alias("not_object"),
+        (~F.col("doc").rlike(r"\A\s*\{")).alias("not_object"),
         F.col("doc").rlike(_NULL_LINK).alias("null_link"),
     )
     empty = F.array().cast("array<string>")

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,7 +63,10 @@ def write_table(df: DataFrame, path: str, name: str) -> None:
 def read_identity(spark: SparkSession, path: str) -> dict | None:
     try:
         row = spark.read.schema(IDENTITY_SCHEMA).parquet(f"{path}/_identity").first()
-    except Exception:
+    except AnalysisException as error:
+        # Only a missing record means that nothing was built yet.
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return None if row is None else row.asDict()
 
@@ -85,21 +89,11 @@ def check_identity(
             raise IdentityMismatch(f"index at {path} records {field}={found[field]!r}, expected {value!r}")
 
 
-def write_index(
-    spark: SparkSession,
-    tables: dict[str, DataFrame],
-    path: str,
-    coin: str = DEFAULT_COIN,
-    chain: str = DEFAULT_CHAIN,
-    start_height: int = 0,
-) -> None:
-    """Check the target's identity, then write every table and the identity record."""
-    check_identity(spark, path, coin, chain, SCHEMA_VERSION, start_height)
-    for name, df in tables.items():
-        write_table(df, path, name)
-    spark.createDataFrame(
-        [(coin, chain, SCHEMA_VERSION, None, start_height, "created")], IDENTITY_SCHEMA
-    ).coalesce(1).write.mode("overwrite").parquet(f"{path}/_identity")
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write one index table to a fresh shared folder, laid out for reads, and return it read back."""
+    path = shared_folder(df.sparkSession, name)
+    write_table(df, path, name)
+    return df.sparkSession.read.parquet(f"{path}/{name}")
 
 
 def read_index(spark: SparkSession, path: str, names=None) -> dict[str, DataFrame]:

@@ -53,11 +53,18 @@ HEIGHT_BUCKET = 1024
 
 
 def doc_stream(spark: SparkSession, folder: str, pattern: str = "block_docs*.parquet", max_files: int | None = None):
-    """A stream of landed document rows from the Parquet files arriving in a folder."""
-    reader = spark.readStream.schema(DOCS_SCHEMA).option("pathGlobFilter", pattern)
+    """A stream of landed document rows from the tables of a folder that match the pattern.
+
+    Each table may be one Parquet file or a folder of part files. A folder
+    without any such file is an error, not an empty stream.
+    """
+    path = f"{folder.rstrip('/')}/{pattern}"
+    if not spark.read.schema(DOCS_SCHEMA).parquet(path).inputFiles():
+        raise FileNotFoundError(f"no landed documents at {path}")
+    reader = spark.readStream.schema(DOCS_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 @dataclass
@@ -79,7 +86,9 @@ class StreamState:
         """Rows of a per-batch table, optionally only batches < before or <= upto."""
         try:
             df = self.spark.read.schema(f"{schema}, batch bigint").parquet(f"{self.path}/{name}")
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], f"{schema}, batch bigint")
         if before is not None:
             df = df.where(F.col("batch") < before)
