@@ -28,6 +28,8 @@ COLUMNS = 2048
 SHARPNESS = 8
 # Length of the coordinate for repeated words in a text of nothing else; the rest has length 1.
 STUTTER = 2.0
+# Most counts are 0, so the driver gets the sample compressed.
+_CODEC = "zstd"
 
 
 def counted(texts: pa.Array) -> np.ndarray:
@@ -86,7 +88,7 @@ def _fit(docs: DataFrame, labels: DataFrame, sample_rows: int) -> _Voters | None
                 [
                     part.column("doc_id").cast(pa.string()),
                     part.column("label").cast(pa.int32()),
-                    pa.array([x.tobytes() for x in counts], pa.binary()),
+                    pa.array([pa.compress(x.tobytes(), _CODEC, asbytes=True) for x in counts], pa.binary()),
                 ],
                 ["doc_id", "label", "counts"],
             )
@@ -95,8 +97,12 @@ def _fit(docs: DataFrame, labels: DataFrame, sample_rows: int) -> _Voters | None
     sample = sorted(sample.mapInArrow(count, "doc_id string, label int, counts binary").collect())
     if not sample:
         return None
-    counts = np.stack([np.frombuffer(row.counts, np.int32) for row in sample]).astype(np.float32)
-    return _Voters(counts, np.array([row.label for row in sample]))
+    counts = np.empty((len(sample), COLUMNS + 2), np.float32)
+    for own, row in zip(counts, sample, strict=True):
+        own[:] = np.frombuffer(pa.decompress(row.counts, own.nbytes, _CODEC, asbytes=True), np.int32)
+    labels = np.array([row.label for row in sample])
+    del sample
+    return _Voters(counts, labels)
 
 
 def _scores(voters: _Voters | None, texts: pa.Array) -> np.ndarray:
