@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 FOLDS = 5
+# Parts in which the documents of one label are ranked before the best of all parts are.
+PARTS = 256
 
 
 def held_out(doc_id: Column | str = "doc_id") -> Column:
@@ -26,10 +28,14 @@ def training_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -
     """
     ranked = labels.select("doc_id", F.col(label).alias("label")).where("doc_id is not null and label is not null")
     order = F.xxhash64("doc_id"), F.col("doc_id")
+
+    def lowest(found: DataFrame, *group: str) -> DataFrame:
+        return found.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy(*order))).where(F.col("rank") <= rows)
+
+    # Most documents may have one label. Its last ranking gets at most ``rows`` of each part.
+    parts = ranked.where(~held_out()).withColumn("part", F.pmod(F.hash("doc_id"), F.lit(PARTS)))
     chosen = (
-        ranked.where(~held_out())
-        .withColumn("rank", F.row_number().over(Window.partitionBy("label").orderBy(*order)))
-        .where(F.col("rank") <= rows)
+        lowest(lowest(parts, "label", "part"), "label")
         .orderBy("rank", *order)
         .limit(rows)
         .select("doc_id", "label")
