@@ -46,7 +46,8 @@ def _sets(rows):
     return out
 
 
-def test_near_duplicates_equal_all_pairs(docs, rows):
+def _groups_of_all_pairs(rows):
+    """(doc_id, set size, smallest id of the group) per row, from comparing every two texts."""
     sets = _sets(rows)
     group = {key: {key} for key in sets}
     for a in sets:
@@ -57,8 +58,27 @@ def test_near_duplicates_equal_all_pairs(docs, rows):
                 for key in group[b]:
                     group[key] = group[a]
     least = {key: min((i for i, _ in group[key] if i is not None), default=None) for key in sets}
-    expected = Counter((key[0], len(sets[key]), least[key]) for key in ((r[0], r[1]) for r in rows))
-    assert Counter(map(tuple, near_duplicates.near_duplicate_groups(docs).collect())) == expected
+    return Counter((key[0], len(sets[key]), least[key]) for key in ((r[0], r[1]) for r in rows))
+
+
+def test_near_duplicates_equal_all_pairs(docs, rows):
+    assert Counter(map(tuple, near_duplicates.near_duplicate_groups(docs).collect())) == _groups_of_all_pairs(rows)
+
+
+def test_near_duplicates_around_a_common_passage(spark):
+    rng = random.Random(11)
+    passage = _words(rng, 150)
+    # Own words from too many for a link to few enough, before, after or around the passage.
+    texts = []
+    for i in range(90):
+        own = _words(rng, rng.randint(5, 60))
+        cut = rng.choice([0, len(own), len(own) // 2])
+        texts.append(" ".join(own[:cut] + passage[rng.randint(0, 20) :] + own[cut:]))
+    rows = list(enumerate(texts))
+    expected = _groups_of_all_pairs(rows)
+    assert 5 < len({least for _, _, least in expected}) < 85
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert Counter(map(tuple, found.collect())) == expected
 
 
 def test_repeated_passages_equal_exact_windows(docs, rows):

@@ -265,10 +265,13 @@ def _met_apart(met: DataFrame, groups: DataFrame, sets: DataFrame, percent: int)
     order = F.row_number().over(Window.partitionBy("node").orderBy("n", "element"))
     first = F.floor(F.col("size") * (100 - percent) / 100) + 1
     head = elements.join(common, "element").withColumn("rank", order).where((F.col("rank") <= first) & (F.col("parts") > 1))
-    head = stage(head.select("element", "node", "size", "part", "main"), "near-heads")
+    # "after" counts the shingles from this one on.
+    after = (F.col("size") - F.col("rank") + 1).alias("after")
+    head = stage(head.select("element", "node", "size", after, "part", "main"), "near-heads")
     # The largest group under a shingle is not paired with itself.
-    a = head.where("part != main").select("element", *(F.col(x).alias(f"a_{x}") for x in ("node", "size", "part")))
-    alike = F.least("size", "a_size") * 100 >= F.greatest("size", "a_size") * percent
+    a = head.where("part != main").select("element", *(F.col(x).alias(f"a_{x}") for x in ("node", "size", "after", "part")))
+    # Two sets have nothing in common before their first common shingle, so enough must follow it in both.
+    alike = F.least("after", "a_after") * (100 + percent) >= (F.col("size") + F.col("a_size")) * percent
     return (
         a.join(head, "element")
         .where((F.col("part") != F.col("a_part")) & alike)
