@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from utxo_spark.functions.columns import SAT
 from utxo_spark.operators import flatten as fl
 from utxo_spark.operators import ledger as lg
+from utxo_spark.sources import store as st
 
 TABLES = ["blocks", "txs", "inputs", "outputs", "transactions", "spends", "history", "unspent", "stats"]
 
@@ -268,9 +269,9 @@ def append_tables(t: dict[str, DataFrame], new_blocks: DataFrame) -> dict[str, D
         cond = (ins["spent_txid"] == outs["output_txid"]) & (ins["spent_vout"] == outs["output_vout"])
         return ins.join(outs, cond).select(*lg.SPEND_COLUMNS)
 
-    p_new_old = pairs(new_in, old_out)
-    p_new_new = pairs(new_in, new_out)
-    p_old_new = pairs(old_in, new_out)
+    # All updated tables follow from these pairs, whose number is that of the new links.
+    found = {"new_old": pairs(new_in, old_out), "new_new": pairs(new_in, new_out), "old_new": pairs(old_in, new_out)}
+    p_new_old, p_new_new, p_old_new = st.staged(new_blocks.sparkSession, found, "append-pairs").values()
     added_pairs = _union([p_new_old, p_new_new, p_old_new])
 
     outpoint = ["output_txid", "output_vout"]
@@ -278,6 +279,7 @@ def append_tables(t: dict[str, DataFrame], new_blocks: DataFrame) -> dict[str, D
         [x.select(F.col("spent_txid").alias("output_txid"), F.col("spent_vout").alias("output_vout")) for x in (new_in, old_in)]
     ).distinct()
     new_unspent_out = new_out.join(spent_keys, outpoint, "left_anti")
+    new_unspent_out = st.staged(new_blocks.sparkSession, {"unspent": new_unspent_out}, "append-unspent")["unspent"]
     all_out_keys = _union([old_out.select(*outpoint), new_out.select(*outpoint)]).distinct()
     new_lone = (
         new_in.join(
@@ -327,17 +329,17 @@ def append_tables(t: dict[str, DataFrame], new_blocks: DataFrame) -> dict[str, D
     # now resolve through a new output.
     txs = t["txs"].unionByName(n_txs)
     outputs = t["outputs"].unionByName(n_out)
-    all_pairs_for = _union([p_new_old, p_new_new, p_old_new])
     new_keys = _union(
         [
             _explode_out(new_out, "output_block_height", "output_txid").select(*HIST_KEY),
-            _explode_out(all_pairs_for, "input_block_height", "input_txid").select(*HIST_KEY),
+            _explode_out(added_pairs, "input_block_height", "input_txid").select(*HIST_KEY),
         ]
     ).distinct()
     history = t["history"]
     old_touched = history.join(new_keys, HIST_KEY, "left_semi")
-    every_pair = spends.where(F.col("input_txid").isNotNull() & F.col("output_txid").isNotNull())
+    every_pair = s.where(F.col("input_txid").isNotNull() & F.col("output_txid").isNotNull()).unionByName(added_pairs)
     recomputed = _recompute_history(new_keys, outputs, every_pair, txs)
+    recomputed = st.staged(new_blocks.sparkSession, {"history": recomputed}, "append-history")["history"]
     new_history = history.join(new_keys, HIST_KEY, "left_anti").unionByName(recomputed)
 
     unspent = t["unspent"]
