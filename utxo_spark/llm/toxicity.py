@@ -72,9 +72,31 @@ def rule_votes(text: str) -> list[bool]:
     return [word in found for word in LEXICON] + [bool(re.search(x, text)) for x in PATTERNS.values()]
 
 
-def _mined(present: np.ndarray, label: np.ndarray) -> np.ndarray:
+class _Presence:
+    """Which columns occur in which text, as a list of the pairs: most columns are in few texts."""
+
+    def __init__(self, columns: list[np.ndarray]):
+        self.texts = len(columns)
+        self.text = np.repeat(np.arange(self.texts, dtype=np.int32), [len(x) for x in columns])
+        self.column = np.concatenate(columns)
+
+    def totals(self, weight: np.ndarray) -> np.ndarray:
+        """Per column: the weights of the texts that have it, summed."""
+        return np.bincount(self.column, weight[self.text], COLUMNS)
+
+    def table(self, chosen: np.ndarray) -> np.ndarray:
+        """One row per text and one column per chosen column: is it there?"""
+        place = np.full(COLUMNS, -1)
+        place[chosen] = np.arange(len(chosen))
+        at = place[self.column]
+        found = np.zeros((self.texts, len(chosen)), bool)
+        found[self.text[at >= 0], at[at >= 0]] = True
+        return found
+
+
+def _mined(present: _Presence, label: np.ndarray) -> np.ndarray:
     """Columns that occur far more often in texts labelled toxic."""
-    toxic, clean = present[label == 1].sum(0), present[label == 0].sum(0)
+    toxic, clean = present.totals(label == 1), present.totals(label == 0)
     rate = (toxic + 0.5) / ((label == 1).sum() + 1), (clean + 0.5) / ((label == 0).sum() + 1)
     merit = np.where((toxic >= 3) & (rate[0] > 5 * rate[1]), np.log(rate[0] / rate[1]) * np.sqrt(toxic), 0)
     best = np.argsort(-merit, kind="stable")[:MINED_VOTERS]
@@ -135,20 +157,18 @@ def _fit(docs: DataFrame, labels: DataFrame, rows: int) -> tuple[np.ndarray, flo
     label = np.array([row.label for row in sample])
     if len(np.unique(label)) < 2:
         return None
-    present = np.zeros((len(sample), COLUMNS), bool)
-    for i, row in enumerate(sample):
-        present[i, np.frombuffer(row.stems, np.int32)] = True
+    present = _Presence([np.frombuffer(row.stems, np.int32) for row in sample])
     mined = _mined(present, label)
     rules = np.stack([np.frombuffer(row.votes, bool) for row in sample])
-    votes = np.column_stack([rules, present[:, mined]])
+    votes = np.column_stack([rules, present.table(mined)])
     # The given labels vote too, and so does the silence of all others.
     votes = np.column_stack([votes, ~votes.any(1), label == 1, label == 0])
     belief = label_model(votes, np.where(label == 1, 0.9, 0.1))
     # The columns whose presence goes along with the belief most.
     even = belief - belief.mean()
-    pull = np.abs(even @ present) / np.sqrt(present.sum(0) + 1)
+    pull = np.abs(present.totals(even)) / np.sqrt(present.totals(np.ones(len(sample))) + 1)
     chosen = np.argsort(-pull, kind="stable")[:FEATURES]
-    weight, bias = _linear(present[:, chosen], belief)
+    weight, bias = _linear(present.table(chosen), belief)
     weights = np.zeros(COLUMNS)
     weights[chosen] = weight
     return weights, bias
