@@ -134,15 +134,16 @@ def link_next_hash(blocks: DataFrame) -> DataFrame:
     return blocks.select("height", "hash").join(above, "height", "left")
 
 
-def block_totals(headers: DataFrame, resolved: DataFrame) -> DataFrame:
+def block_totals(headers: DataFrame, transactions: DataFrame) -> DataFrame:
     """Headers with derived next-hash links and summed input and output totals.
 
     The output total is already exact in the header; the input total is the
-    sum of the block's resolved inputs, 0 when there are none.
+    sum of inputs_total over the block's rows of transaction_totals, so a
+    transaction that a block lists twice counts twice, as its outputs do.
     """
     links = link_next_hash(headers.select("height", "hash")).select("height", "next_hash")
-    ins = resolved.groupBy(F.col("block_height").alias("height")).agg(
-        sat_sum("value").cast(SAT).alias("inputs_total")
+    ins = transactions.groupBy(F.col("block_height").alias("height")).agg(
+        sat_sum("inputs_total").cast(SAT).alias("inputs_total")
     )
     return (
         headers.drop("next_hash")

@@ -67,12 +67,13 @@ def write_ledger(spark: SparkSession, blocks: DataFrame, path: str, laid_out: bo
     if not laid_out:
         history = stage(history, f"{path}/history")
         stats = stage(lg.address_stats(history, unspent), f"{path}/stats")
+        transactions = lg.transaction_totals(txs, resolved)
         return {
-            "blocks": lg.block_totals(headers, resolved),
+            "blocks": lg.block_totals(headers, transactions),
             "txs": txs,
             "inputs": inputs_x.select(*fl.INPUT_COLUMNS),
             "outputs": outputs,
-            "transactions": lg.transaction_totals(txs, resolved),
+            "transactions": transactions,
             "spends": spends,
             "history": history,
             "unspent": unspent,
@@ -84,7 +85,7 @@ def write_ledger(spark: SparkSession, blocks: DataFrame, path: str, laid_out: bo
     st.write_table(outputs, path, "outputs")
     st.write_table(spends, path, "spends")
     st.write_table(lg.transaction_totals(spark.read.parquet(f"{path}/txs"), resolved), path, "transactions")
-    st.write_table(lg.block_totals(headers, resolved), path, "blocks")
+    st.write_table(lg.block_totals(headers, spark.read.parquet(f"{path}/transactions")), path, "blocks")
     st.write_table(history, path, "history")
     st.write_table(unspent, path, "unspent")
     tables = st.read_index(spark, path, ["history", "unspent"])

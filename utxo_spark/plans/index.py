@@ -141,7 +141,7 @@ class Ledger:
 
     @cached_property
     def blocks(self) -> DataFrame:
-        return lg.block_totals(self.headers, self.resolved)
+        return lg.block_totals(self.headers, self.transactions_narrow)
 
     # Address ledger ----------------------------------------------------
     @cached_property

@@ -151,7 +151,8 @@ def _adjust_totals(transactions: DataFrame, blocks: DataFrame, change: DataFrame
     per_tx = change.groupBy(F.col("input_block_height").alias("block_height"), F.col("input_txid").alias("txid")).agg(
         F.sum("value").alias("d")
     )
-    per_block = change.groupBy(F.col("input_block_height").alias("height")).agg(F.sum("value").alias("d"))
+    listed = transactions.select("block_height", "txid").join(per_tx, ["block_height", "txid"])
+    per_block = listed.groupBy(F.col("block_height").alias("height")).agg(F.sum("d").alias("d"))
     tx = transactions.join(per_tx, ["block_height", "txid"], "left").withColumn(
         "inputs_total", (F.col("inputs_total") + F.coalesce("d", F.lit(0))).cast(SAT)
     )
@@ -320,7 +321,7 @@ def append_tables(t: dict[str, DataFrame], new_blocks: DataFrame) -> dict[str, D
     n_transactions = lg.transaction_totals(n_txs, resolved_new)
     transactions, old_blocks = _adjust_totals(t["transactions"], t["blocks"], p_old_new)
     transactions = transactions.unionByName(n_transactions)
-    n_block_rows = lg.block_totals(n_headers, resolved_new)
+    n_block_rows = lg.block_totals(n_headers, n_transactions)
     all_blocks = old_blocks.unionByName(n_block_rows)
     links = lg.link_next_hash(all_blocks.select("height", "hash")).select("height", F.col("next_hash").alias("nh"))
     blocks = all_blocks.join(links, "height", "left").withColumn("next_hash", F.col("nh")).select(*t["blocks"].columns)
