@@ -8,6 +8,8 @@ The functions here only wire sources to operators; the work itself lives in
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from utxo_spark.operators import audit as au
 from utxo_spark.operators import canonical as can
 from utxo_spark.operators import chain as ch
 from utxo_spark.operators import clusters as cl
+from utxo_spark.operators import diff as df
+from utxo_spark.operators import flows as fw
 from utxo_spark.operators import ledger as lg
 from utxo_spark.operators import reads as rd
 from utxo_spark.operators import walk as wk
@@ -549,5 +553,32 @@ def largest_transactions(spark: SparkSession, root: str, k: int = 10) -> DataFra
     return an.largest_transactions(_priced_inputs(ledger(spark, root)), k)
 
 
+def address_balance_history(spark: SparkSession, root: str) -> DataFrame:
+    # The ledger feeds the running sums and the slice totals.
+    return fw.address_balance_history(st.cut_lineage(ledger(spark, root).history))
+
+
+def payment_graph(spark: SparkSession, root: str) -> DataFrame:
+    # Payers and payees are two sides of the same ledger rows.
+    return fw.payment_graph(st.cut_lineage(ledger(spark, root).history))
+
+
+def index_diff(spark: SparkSession, root: str, cut: datetime | None = None) -> DataFrame:
+    """Changes between the index of the documents landed before ``cut`` and that of all documents.
+
+    ``cut`` defaults to the latest replacement of a block by a competing one
+    or, without any, to the middle of the landing window.
+    """
+    docs = landed_docs(spark, root)
+    new = Ledger.from_docs(docs)
+    if cut is None:
+        cut = mt.reorg_report(new.accepted, new.canonical).agg(F.max("replaced_at")).first()[0] or _midpoint(docs)
+    old = Ledger.from_docs(docs.where(F.col("landed_at") < F.lit(cut)))
+    folder = st.shared_folder(spark, "versions")
+    before = bl.write_ledger(spark, old.blocks_content, f"{folder}/old")
+    after = bl.write_ledger(spark, new.blocks_content, f"{folder}/new")
+    return df.index_diff(before, after)
+
+
 def address_clusters(spark: SparkSession, root: str) -> DataFrame:
     return cl.address_clusters(ledger(spark, root).resolved)
