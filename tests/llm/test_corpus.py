@@ -106,6 +106,14 @@ def test_changed_words_do_not_hide_a_test_item(spark):
     assert contamination.contaminated_passages(docs, items.limit(0)).count() == 0
 
 
+def test_capitals_of_any_alphabet_do_not_hide_a_test_item(spark):
+    item = "él señaló que Óscar cantó una canción más en el último año y después pidió café según él así llegó también Ángel a Málaga"
+    docs = spark.createDataFrame([(1, item.upper()), (2, item), (3, "otra canción")], "doc_id long, text string")
+    for text in (item, item.upper()):
+        found = contamination.contaminated_passages(docs, spark.createDataFrame([(5, text)], "item_id long, text string"))
+        assert sorted((r.doc_id, r.n_words, r.n_equal) for r in found.collect()) == [(1, 24, 24), (2, 24, 24)]
+
+
 def test_mix_takes_its_targets(docs):
     mix = mixing.mixed(docs).select("doc.source", "size", "source_size", "target", "taken").toPandas()
     assert (mix.taken <= 3 * mix["size"]).all()

@@ -21,10 +21,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from utxo_spark.llm.words import LOWER, Words, find_words, mix, slices, word_hashes
+from utxo_spark.llm.words import Words, find_words, mix, slices, word_hashes
 
 # The words that each seed looks at, over eight to twelve places.
 SEEDS = ("11111111", "110110110111", "111010110111", "101101110111", "111001011011")
@@ -51,9 +51,14 @@ def _seed_hashes(words: Words, hashes: np.ndarray, seed: int) -> tuple[np.ndarra
     return at, mix(total[at])
 
 
+def _lower() -> Column:
+    """The text in lower case, letters of all alphabets."""
+    return F.lower("text").alias("text")
+
+
 def _read(texts: pa.Array) -> tuple[Words, np.ndarray]:
     words = find_words(texts, _PUNCTUATION)
-    return words, word_hashes(words, LOWER)
+    return words, word_hashes(words)
 
 
 class _Items:
@@ -134,7 +139,7 @@ def contaminated_passages(
                 )
 
         block_kind = pa.array(ids).type
-        out = out.unionByName(docs.select("doc_id", "text").mapInArrow(run, schema))
+        out = out.unionByName(docs.select("doc_id", _lower()).mapInArrow(run, schema))
     return out
 
 
@@ -158,7 +163,7 @@ def _found(items: _Items, rows: pa.RecordBatch, min_words: int, percent: int) ->
 def _blocks(benchmark: DataFrame) -> Iterator[tuple[list, list]]:
     """The items in blocks of at most BLOCK_BYTES of text (or one longer item), read one partition at a time."""
     ids, texts, size = [], [], 0
-    for row in benchmark.where("text is not null").select("item_id", "text").toLocalIterator():
+    for row in benchmark.where("text is not null").select("item_id", _lower()).toLocalIterator():
         if texts and size + len(row.text) * 4 > BLOCK_BYTES:
             yield ids, texts
             ids, texts, size = [], [], 0
