@@ -81,6 +81,19 @@ def test_near_duplicates_around_a_common_passage(spark):
     assert Counter(map(tuple, found.collect())) == expected
 
 
+def test_missing_and_repeated_ids_lose_no_document(spark):
+    rng = random.Random(3)
+    copied, *own = (" ".join(_words(rng, 80)) for _ in range(6))
+    rows = [(1, copied), (None, copied + " end"), (None, own[0]), (None, own[1]), (None, own[1]), (7, copied + " more"), (7, own[2])]
+    rows += [(8, own[3]), (8, own[3] + " end"), (None, own[4]), (None, own[4] + " end"), (None, None), (9, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = [tuple(r) for r in near_duplicates.without_near_duplicates(docs).collect()]
+    for texts in (own[3], own[4]):
+        (one,) = [row for row in left if row[1] and row[1].startswith(texts)]
+        left.remove(one)
+    assert Counter(left) == Counter([(1, copied), (None, own[0]), (None, own[1]), (7, own[2]), (None, None), (9, "")])
+
+
 def test_repeated_passages_equal_exact_windows(docs, rows):
     words = [WORD.findall(r[1] or "") for r in rows]
     count = Counter(tuple(w[i : i + 35]) for w in words for i in range(len(w) - 34))

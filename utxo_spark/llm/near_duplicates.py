@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from utxo_spark.llm import count_min
 from utxo_spark.llm.near_signatures import FEW, SPARE, shingle_sets, signatures
-from utxo_spark.llm.shared import merge_all, stage
+from utxo_spark.llm.shared import merge_all, row_key, stage
 from utxo_spark.llm.words import mix, slices
 from utxo_spark.operators.clusters import connected_components
 
@@ -211,16 +211,17 @@ def near_duplicate_groups(docs: DataFrame, length: int = SHINGLE_WORDS, percent:
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """One row of each group of near duplicates, all columns: the one with the smallest doc_id.
 
-    Rows without an id stay only if no row of their group has one. Of several
-    rows with the kept id and text, one stays.
+    Rows without an id stay only if no row of their group has one. Of different
+    texts with the smallest id one stays, and of several rows with equal id and text.
     """
-    groups = stage(near_duplicate_groups(docs), "near-components")
-    gone = groups.where("doc_id != component_id or doc_id is null and component_id is not null").select("doc_id")
-    # Ids that stand for several rows are few; only their texts are shuffled.
-    again = groups.groupBy("doc_id").count().where("count > 1").select("doc_id")
-    same = F.col("_id").eqNullSafe(F.col("doc_id"))
-    left = docs.join(gone.distinct().withColumnRenamed("doc_id", "_id"), same, "left_anti")
-    again = stage(again.withColumnRenamed("doc_id", "_id"), "near-repeated-ids")
+    # Ids may be missing or stand for several texts, so rows are told apart by id and text.
+    groups = stage(near_duplicate_groups(docs.select(row_key().alias("doc_id"), "text")), "near-components")
+    gone = groups.where("doc_id != component_id").select(F.col("doc_id").alias("_key")).distinct()
+    again = groups.groupBy(F.col("doc_id").alias("_key")).count().where("count > 1").select("_key")
+    same = row_key() == F.col("_key")
+    left = docs.join(gone, same, "left_anti")
+    # Rows that occur more than once are few; only their texts are shuffled.
+    again = stage(again, "near-repeated-rows")
     return left.join(again, same, "left_anti").unionByName(
         left.join(again, same, "left_semi").dropDuplicates(["doc_id", "text"])
     )

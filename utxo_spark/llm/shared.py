@@ -5,7 +5,8 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from utxo_spark.sources.store import shared_folder
 
@@ -22,6 +23,12 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def row_key() -> Column:
+    """A key of rows (doc_id, text), equal for equal rows only. Keys are in order of doc_id, those without one last."""
+    digest = F.unhex(F.md5("text")).alias("digest")
+    return F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id"), digest)
+
+
 def merge_all(parts: DataFrame, merge: Callable[[bytes, bytes], bytes], fan_in: int = 16) -> bytes | None:
     """Merge the one binary value that each partition holds, in a tree, so that
     neither a task nor the driver meets more than about ``fan_in`` of them."""
