@@ -119,6 +119,15 @@ def test_changed_words_do_not_hide_a_test_item(spark):
     assert contamination.contaminated_passages(docs, items.limit(0)).count() == 0
 
 
+def test_missing_and_repeated_ids_lose_no_clean_document(spark):
+    rng = random.Random(6)
+    item, *clean = (" ".join(_words(rng, 40)) for _ in range(4))
+    rows = [(None, item), (None, clean[0]), (None, None), (3, f"{clean[1]} {item}"), (3, clean[1]), (4, clean[2])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = contamination.without_contaminated(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert Counter(map(tuple, left.collect())) == Counter([rows[i] for i in (1, 2, 4, 5)])
+
+
 def test_capitals_of_any_alphabet_do_not_hide_a_test_item(spark):
     item = "él señaló que Óscar cantó una canción más en el último año y después pidió café según él así llegó también Ángel a Málaga"
     docs = spark.createDataFrame([(1, item.upper()), (2, item), (3, "otra canción")], "doc_id long, text string")

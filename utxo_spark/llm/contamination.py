@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from utxo_spark.llm.shared import row_key
 from utxo_spark.llm.words import Words, find_words, mix, slices, word_hashes
 
 # The words that each seed looks at, over eight to twelve places.
@@ -176,6 +177,6 @@ def _blocks(benchmark: DataFrame) -> Iterator[tuple[list, list]]:
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs``, all columns, that hold no passage of a test item."""
-    found = contaminated_passages(docs, benchmark).select("doc_id").distinct()
-    # Found rows have an id that is not null unless the row's own is.
-    return docs.join(found.withColumnRenamed("doc_id", "_found"), F.col("doc_id").eqNullSafe(F.col("_found")), "left_anti")
+    # Ids may be missing or stand for several texts, so rows are told apart by id and text.
+    found = contaminated_passages(docs.select(row_key().alias("doc_id"), "text"), benchmark)
+    return docs.join(found.select(F.col("doc_id").alias("_key")).distinct(), row_key() == F.col("_key"), "left_anti")
