@@ -186,6 +186,14 @@ def test_weak_parts_count_only_together(spark):
     assert [clean[i] for i in (1, 4, 5, 6)] == [texts[i] for i in (1, 4, 5, 6)]
 
 
+def test_long_parts_are_linked_at_both_ends(spark):
+    # Credentials made up for this test.
+    token = "Zk3" + "Q9xT" * 150
+    texts = [f"{' ' * at}{text}" for at in range(0, 200, 40) for text in (f"{token} login: bob", f"login: bob {token}")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.text.strip() for r in secrets.redacted(docs).collect()} == {"[secret] [secret]"}
+
+
 def test_token_counts_equal_whole_texts_and_are_kept(docs, rows, scratch_dir):
     from tokenizers import Tokenizer
 

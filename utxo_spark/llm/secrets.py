@@ -8,8 +8,8 @@ credential (who, secret, where) stands within ``SCOPE`` characters in the same
 document.
 
 The parts are found with regular expressions and joined as intervals: each part
-is put into the bins of its surroundings, and a part meets only those in its own
-bin. It is an existence test, so crowded places do not multiply rows. All of it
+is put into the bins of its surroundings, and a part meets only those in the bins
+of its two ends. It is an existence test, so crowded places do not multiply rows. All of it
 runs in Spark's own expressions.
 """
 
@@ -109,10 +109,12 @@ def find_secrets(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
         .select("key", F.explode(F.concat("certain", "weak")).alias("span"))
         .withColumn("role", F.get(roles, F.col("span.rank")))
     )
-    first = F.floor(F.col("span.start") / scope)
-    weak = parts.where(F.col("span.rank").isin([i for i, part in enumerate(PARTS) if part.weak])).withColumn("bin", first)
+    first, last = F.floor(F.col("span.start") / scope), F.floor(F.col("span.end") / scope)
+    # Linked parts do not overlap, so one stands near the other's start or near its end.
+    ends = F.explode(F.array_distinct(F.array(first, last)))
+    weak = parts.where(F.col("span.rank").isin([i for i, part in enumerate(PARTS) if part.weak])).withColumn("bin", ends)
     # A part reaches ``scope`` characters beyond both ends.
-    reach = F.sequence(F.greatest(first - 1, F.lit(0)), F.floor(F.col("span.end") / scope) + 1)
+    reach = F.sequence(F.greatest(first - 1, F.lit(0)), last + 1)
     near = parts.select("key", F.explode(reach).alias("bin"), F.col("span").alias("other"), F.col("role").alias("other_role"))
     close = (
         (weak["key"] == near["key"])
