@@ -4,6 +4,7 @@ import os
 import random
 import re
 from collections import Counter
+from itertools import combinations
 
 import pytest
 
@@ -119,6 +120,30 @@ def test_changed_words_do_not_hide_a_test_item(spark):
     assert contamination.contaminated_passages(docs, items.limit(0)).count() == 0
 
 
+def test_every_allowed_change_leaves_a_seed():
+    for n, changed in ((8, 1), (9, 1), (10, 2), (14, 2), (15, 3), (19, 3), (20, 4)):
+        seeds = [int(mask, 2) << at for mask in contamination.seeds_for(n) for at in range(n - len(mask) + 1)]
+        for places in combinations(range(n), changed):
+            gone = sum(1 << i for i in places)
+            assert any(not seed & gone for seed in seeds), (n, places)
+
+
+def test_short_items_are_found(spark):
+    rng = random.Random(8)
+    items = [[f"w{n}x{i}" for i in range(n)] for n in (1, 3, 7, 8, 12, 15, 20)]
+    around = _words(rng, 30)
+    rows = []
+    for i, item in enumerate(items):
+        # Every fifth word may differ from eight words on.
+        changed = [("new" if j % 5 == 2 and len(item) >= 8 and j < len(item) // 5 * 5 else word) for j, word in enumerate(item)]
+        rows.append((i, " ".join(around + changed + around + changed)))
+    rows.append((99, " ".join(items[2][:6] + around + items[3][:6])))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    table = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
+    found = contamination.contaminated_passages(docs, table).collect()
+    assert sorted((r.doc_id, r.item_id, r.first_word) for r in found) == [(i, i, 30) for i in range(len(items))]
+
+
 def test_missing_and_repeated_ids_lose_no_clean_document(spark):
     rng = random.Random(6)
     item, *clean = (" ".join(_words(rng, 40)) for _ in range(4))

@@ -1,15 +1,17 @@
 """Benchmark decontamination: documents that hold passages of test items, changed words or not.
 
 Words are compared in lower case and without punctuation. A seed is a fixed
-mask over ``SPAN`` consecutive words that looks at some of them and ignores the
-others, so a seed still hits when the ignored words were replaced. All seeds of
-the test items are hashed, and the same seeds of every document are looked up
-among them.
+mask over consecutive words that looks at some of them and ignores the others,
+so a seed still hits when the ignored words were replaced. The masks are chosen
+so that wherever a fifth of a passage's words is replaced, one of them hits. All
+seeds of the test items are hashed, and the same seeds of every document are
+looked up among them.
 
 Each hit lays the item along the document at one offset. The words around the
 hit are then compared one by one: a document is contaminated if at least
 ``MIN_WORDS`` consecutive places (or the whole item, if it is shorter) agree in
-``PERCENT`` of their words.
+``PERCENT`` of their words. An item of fewer than ``SHORT_WORDS`` words must
+occur word for word.
 
 The items are taken in blocks of bounded size. A block is broadcast and all
 documents are read against it, so a benchmark of any size needs no more memory.
@@ -27,9 +29,12 @@ from pyspark.sql import functions as F
 from utxo_spark.llm.shared import row_key
 from utxo_spark.llm.words import Words, find_words, mix, slices, word_hashes
 
-# The words that each seed looks at, over eight to twelve places.
-SEEDS = ("11111111", "110110110111", "111010110111", "101101110111", "111001011011")
-SPAN = 12
+# The words that each seed looks at. One of SEEDS hits any 15 words of which 3 differ and any
+# 20 of which 4 do; one of SHORT_SEEDS any 8 of which 1 does and any 10 of which 2 do.
+SEEDS = ("11101111", "11010010111", "1110100010011", "1101110011", "11110001011", "1000101010111")
+SHORT_SEEDS = ("111111", "1110111", "11011011", "111000111", "1101001011")
+SEEDS_WORDS = 15
+SHORT_WORDS = 8
 MIN_WORDS = 20
 PERCENT = 80
 # Bytes of item text that one block may hold.
@@ -38,13 +43,19 @@ BLOCK_BYTES = 16 << 20
 _PUNCTUATION = np.array([not chr(x).isalnum() for x in range(128)] + [False] * 128)
 
 
-def _seed_hashes(words: Words, hashes: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
+def seeds_for(n_words: int) -> tuple[str, ...]:
+    """The masks under which an item of so many words is looked up."""
+    if n_words >= SEEDS_WORDS:
+        return SEEDS
+    return SHORT_SEEDS if n_words >= SHORT_WORDS else ("1" * n_words,)
+
+
+def _seed_hashes(words: Words, hashes: np.ndarray, mask: str) -> tuple[np.ndarray, np.ndarray]:
     """(first word, hash) of every place where the seed fits into one text."""
-    mask = SEEDS[seed]
     n = len(hashes) - len(mask) + 1
     if n <= 0:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    total = np.full(n, seed + 1, np.uint64)
+    total = np.full(n, int(mask, 2), np.uint64)
     for i, used in enumerate(mask):
         if used == "1":
             total = (total + hashes[i : i + n]) * np.uint64(0x9E3779B97F4A7C15)
@@ -68,16 +79,29 @@ class _Items:
     def __init__(self, ids: list, texts: list):
         self.ids = ids
         self.words, self.hashes = _read(pa.array(texts, pa.string()))
-        found = [_seed_hashes(self.words, self.hashes, seed) for seed in range(len(SEEDS))]
-        seed_hash = np.concatenate([x for _, x in found])
+        # Items of SEEDS_WORDS and more words share their masks.
+        size = np.minimum(self.words.count, SEEDS_WORDS)
+        self.short = size < SHORT_WORDS
+        self.masks = sorted({mask for n in np.unique(size[size > 0]).tolist() for mask in seeds_for(n)})
+        places, seeds = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+        for mask in self.masks:
+            own = np.array([mask in seeds_for(n) for n in range(SEEDS_WORDS + 1)])[size]
+            at, found = _seed_hashes(self.words, self.hashes, mask)
+            keep = own[self.words.text[at]]
+            places.append(at[keep])
+            seeds.append(found[keep])
+        seed_hash = np.concatenate(seeds)
         order = np.argsort(seed_hash, kind="stable")
-        self.seed, self.at = seed_hash[order], np.concatenate([x for x, _ in found])[order]
+        self.seed, self.at = seed_hash[order], np.concatenate(places)[order]
 
     def hits(self, words: Words, hashes: np.ndarray) -> np.ndarray:
-        """Rows of (text, item, place of the item's first word in that text), each once."""
+        """Rows of (text, item, place of the item's first word in that text), each once.
+
+        Short items are found word for word, so their first place in a text is enough.
+        """
         out = [np.zeros((0, 3), np.int64)]
-        for seed in range(len(SEEDS) if len(self.seed) else 0):
-            at, found = _seed_hashes(words, hashes, seed)
+        for mask in self.masks:
+            at, found = _seed_hashes(words, hashes, mask)
             low = np.searchsorted(self.seed, found)
             hit = np.flatnonzero(self.seed[np.minimum(low, len(self.seed) - 1)] == found)
             low, at = low[hit], at[hit]
@@ -87,7 +111,9 @@ class _Items:
             item, text = self.words.text[place], words.text[np.repeat(at, count)]
             offset = np.repeat(at, count) - words.first[text] - (place - self.words.first[item])
             out.append(np.stack([text, item, offset], axis=1))
-        return np.unique(np.concatenate(out), axis=0)
+        rows = np.unique(np.concatenate(out), axis=0)
+        again = (rows[1:, :2] == rows[:-1, :2]).all(axis=1) & self.short[rows[1:, 1]]
+        return np.delete(rows, np.flatnonzero(again) + 1, axis=0)
 
 
 def _agreement(same: np.ndarray, least: int, percent: int) -> tuple[int, int] | None:
@@ -112,8 +138,9 @@ def contaminated_passages(
     """(doc_id, item_id, first_word, n_words, n_equal) per test item found in a row of ``docs``.
 
     ``first_word`` counts the document's words (runs of letters and digits)
-    from 0. Null and empty texts, and items with fewer words than the shortest
-    seed, are never found. Equal items are each reported.
+    from 0. Null and wordless texts are never found. Equal items are each
+    reported. No passage is missed at the default ``min_words`` and ``percent``
+    or above; below them the seeds may miss some.
     """
     doc_kind, item_kind = docs.schema["doc_id"].dataType, benchmark.schema["item_id"].dataType
     schema = (
