@@ -167,9 +167,22 @@ def test_mix_takes_its_targets(docs):
     by_source = mix.groupby("source", dropna=False).agg(size=("source_size", "first"), target=("target", "first"), taken=("taken", "sum"))
     assert (abs(by_source.taken - by_source.target) <= 1).all()
     assert by_source.target.sum() == pytest.approx(mix["size"].sum())
+
+
+def test_mix_is_written_in_whole_documents(docs):
+    mix = mixing.mixed(docs).where("taken > 0").select("doc.doc_id", "doc.text", "doc.source", "size", "taken").collect()
+    assert any(r.taken % r.size for r in mix)
     written = mixing.repeated_documents(mixing.mixed(docs))
     assert written.columns == docs.columns
-    assert written.select(mixing.word_count().alias("n")).agg({"n": "sum"}).first()[0] == mix.taken.sum()
+    expected = Counter()
+    for r in mix:
+        expected[r.doc_id, r.text] += r.taken // r.size + (2 * (r.taken % r.size) >= r.size)
+    rows = written.select("doc_id", "text", "source", mixing.word_count().alias("n")).collect()
+    assert Counter((r.doc_id, r.text) for r in rows) == +expected
+    for source in {r.source for r in mix}:
+        own = [r for r in mix if r.source == source]
+        off = sum(r.n for r in rows if r.source == source) - sum(r.taken for r in own)
+        assert 2 * abs(off) <= max(r.size for r in own if r.taken % r.size or not off)
 
 
 def test_targets_share_out_what_full_sources_leave(spark):

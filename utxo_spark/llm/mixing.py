@@ -105,11 +105,11 @@ def mixed(docs: DataFrame, weights: DataFrame | None = None, max_epochs: int = M
 
 
 def repeated_documents(mix: DataFrame) -> DataFrame:
-    """The mix written out: each document once for every time it is read, the last time perhaps only its first words."""
-    copies = mix.where("taken > 0").select(
-        "doc", "size", "taken", F.explode(F.sequence(F.lit(0), F.floor((F.col("taken") - 1) / F.col("size")))).alias("copy")
-    )
-    words = F.least(F.col("size"), F.col("taken") - F.col("copy") * F.col("size")).cast("int")
-    part = F.array_join(F.slice(F.regexp_extract_all("doc.text", F.lit(WORD), F.lit(0)), 1, words), " ")
-    text = F.when(words == F.col("size"), F.col("doc.text")).otherwise(part)
-    return copies.select(F.col("doc").withField("text", text).alias("doc")).select("doc.*")
+    """The mix written out: each document once for every time it is read, always whole.
+
+    A last reading that takes only a part counts if it takes at least half of the
+    document, so a source misses its target by half a document at most.
+    """
+    times = F.floor((2 * F.col("taken") + F.col("size")) / (2 * F.col("size")))
+    copies = mix.where("taken > 0").select("doc", times.alias("times")).where("times > 0")
+    return copies.select("doc", F.explode(F.sequence(F.lit(1), F.col("times")))).select("doc.*")
