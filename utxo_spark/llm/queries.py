@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from utxo_spark.llm import (
     contamination,
     language,
+    manifest,
     mixing,
     near_duplicates,
     quality_rules,
@@ -104,3 +105,14 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     tokenizer = token_counts.read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
     counts = token_counts.count_tokens(_table(spark, folder, "documents"), tokenizer, shared_folder(spark, "token-cache"))
     return counts.select("*", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in the manifest, and whether it still proves to be part of it.
+
+    To show that changes are found, a fifth of the documents is checked with lower-cased text.
+    """
+    small = F.translate("text", manifest.CAPITALS, manifest.CAPITALS.lower())
+    found = F.when(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, manifest.row_digest(text=small))
+    docs = _table(spark, folder, "documents")
+    return manifest.verified(docs.select("source", "doc_id", manifest.row_digest().alias("digest"), found.alias("changed")))
