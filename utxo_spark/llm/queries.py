@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from utxo_spark.llm import (
+    alignment,
     contamination,
     language,
     manifest,
@@ -31,6 +32,7 @@ QUALITY_LEAST = 0.3
 TOXIC_LEAST = 0.5
 TOKEN_LIMIT = 2048
 TOKENIZER = "word_bpe_49k.json"
+ALIGNED = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -116,3 +118,14 @@ def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
     found = F.when(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, manifest.row_digest(text=small))
     docs = _table(spark, folder, "documents")
     return manifest.verified(docs.select("source", "doc_id", manifest.row_digest().alias("digest"), found.alias("changed")))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies align in every document, with a digest of the groups."""
+    definitions = []
+    for name in ALIGNED:
+        with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as file:
+            definitions.append(file.read())
+    found = alignment.aligned(_table(spark, folder, "documents"), *definitions)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.select("*", digest.alias("groups_sha256")).drop("groups")
