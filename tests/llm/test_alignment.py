@@ -89,5 +89,5 @@ def test_equals_whole_texts(spark, monkeypatch):
 
 def test_numbers_are_minimal_and_perfect():
     for n in (0, 1, 2, 1000):
-        keys = np.frombuffer(hashlib.shake_256(b"keys").digest(8 * n), np.uint64)
+        keys = np.frombuffer(hashlib.shake_256(b"keys").digest(8 * n), np.int64)
         assert sorted(PerfectHash.of(keys).numbers(keys).tolist()) == list(range(n))

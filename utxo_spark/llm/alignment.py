@@ -29,6 +29,7 @@ import pickle
 import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -44,10 +45,13 @@ from utxo_spark.llm.words import mix, slices
 MOST_PAIRS = 16_000_000
 BLOCK_PAIRS = 250_000
 # Characters of the pieces that a worker process remembers, from one task to the next.
-REMEMBERED = 3_000_000
+REMEMBERED = 4_000_000
+# Bits of an id; a pair of ids is one number, the A id first.
+ID_BITS = 20
 
 _BREAK = re.compile(r"(?<=\S) (?!\Z)")
-_LOW = np.uint64(32)
+# Texts without any of these break at every space.
+_OTHER_SPACES = re.compile(r"\A |\s | \Z")
 RESULT = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
 
 
@@ -58,8 +62,15 @@ def _byte_letters() -> dict[str, int]:
     return {chr(byte): byte for byte in printable} | {chr(256 + i): byte for i, byte in enumerate(others)}
 
 
-def _joined(ids: list[int], size: list[bytes]) -> bytes:
-    return b"".join(map(size.__getitem__, ids))
+def _cut(text: str | None) -> list[str]:
+    """The pieces of a text, each without the space before it."""
+    if not text:
+        return []
+    return _BREAK.split(text) if _OTHER_SPACES.search(text) else text.split(" ")
+
+
+def _flat(ids: list[list[int]]) -> np.ndarray:
+    return np.fromiter(chain.from_iterable(ids), np.int64)
 
 
 class Pieces:
@@ -79,6 +90,9 @@ class Pieces:
             bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
             for i, piece in enumerate(map(self.b.id_to_piece, range(self.b.vocab_size())))
         ]
+        self.size_a, self.size_b = (np.array([*map(len, x)]) for x in (self.bytes_a, self.bytes_b))
+        # Each id with what may follow it in a group.
+        self.names = [f"{i}{mark}" for i in range(max(len(self.bytes_a), len(self.bytes_b))) for mark in ",|;"]
         self.forget()
 
     def forget(self) -> None:
@@ -87,48 +101,54 @@ class Pieces:
         self.groups: list[str] = []
         # Per piece: A tokens, B tokens, groups, links, and 1 if the tokenizers do not give the text back.
         self.counts = np.zeros((5, 0), np.int64)
-        self.links = np.zeros(0, np.uint64)
+        self.links = np.zeros(0, np.int64)
+
+    def _given_back(self, text: str, a: list[list[int]], b: list[list[int]]) -> bool:
+        """Whether the tokens of both kinds have the bytes of the text."""
+        raw = text.encode()
+        return raw == b"".join(map(self.bytes_a.__getitem__, chain.from_iterable(a))) == b"".join(
+            map(self.bytes_b.__getitem__, chain.from_iterable(b))
+        )
 
     def _learn(self, pieces: list[str]) -> None:
         texts = [" " + piece for piece in pieces]
         a = [x.ids for x in self.a.encode_batch_fast(texts, add_special_tokens=False)]
         b = self.b.encode(pieces, num_threads=1)
         changed = np.zeros(len(pieces), np.int64)
-        for i, text in enumerate(texts):
-            raw = text.encode()
-            if _joined(a[i], self.bytes_a) != raw or _joined(b[i], self.bytes_b) != raw:
-                a[i], b[i], changed[i] = [], [], 1
+        if not self._given_back("".join(texts), a, b):
+            for i, text in enumerate(texts):
+                if not self._given_back(text, a[i : i + 1], b[i : i + 1]):
+                    a[i], b[i], changed[i] = [], [], 1
         n_a, n_b = np.array([*map(len, a)]), np.array([*map(len, b)])
-        a, b = (np.array([i for ids in x for i in ids], np.int64) for x in (a, b))
-        end_a = np.cumsum([len(self.bytes_a[i]) for i in a], dtype=np.int64)
-        end_b = np.cumsum([len(self.bytes_b[i]) for i in b], dtype=np.int64)
+        a, b = _flat(a), _flat(b)
+        end_a, end_b = np.cumsum(self.size_a[a]), np.cumsum(self.size_b[b])
         # Each stretch up to the next end of either kind lies in one A and one B token: it is their link.
         ends = np.union1d(end_a, end_b)
         of_a, of_b = np.searchsorted(end_a, ends), np.searchsorted(end_b, ends)
         both = (end_a[of_a] == ends) & (end_b[of_b] == ends)
         piece = np.repeat(np.arange(len(pieces)), n_a)[of_a]
         n_links, n_groups = (np.bincount(x, minlength=len(pieces)) for x in (piece, piece[both]))
-        names_a, names_b, groups, i, j = [*map(str, a.tolist())], [*map(str, b.tolist())], [], 0, 0
-        for next_i, next_j in zip((of_a[both] + 1).tolist(), (of_b[both] + 1).tolist(), strict=True):
-            groups.append(f"{','.join(names_a[i:next_i])}|{','.join(names_b[j:next_j])}")
-            i, j = next_i, next_j
-        last = np.cumsum(n_groups).tolist()
-        self.groups += [";".join(groups[i:j]) for i, j in zip([0, *last], last)]
+        # A group's A tokens come before its B tokens; the last of each are marked.
+        last_a, last_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
+        last_a[of_a[both]], last_b[of_b[both]] = 1, 1
+        group = np.append(2 * (np.cumsum(last_a) - last_a), 2 * (np.cumsum(last_b) - last_b) + 1)
+        marked = np.append(3 * a + last_a, 3 * b + 2 * last_b)[np.argsort(group, kind="stable")]
+        names, last = [*map(self.names.__getitem__, marked.tolist())], np.cumsum(n_a + n_b).tolist()
+        self.groups += ["".join(names[i:j]) for i, j in zip([0, *last], last)]
         self.number |= zip(pieces, range(len(self.number), len(self.number) + len(pieces)))
         self.letters += sum(map(len, pieces))
         self.counts = np.hstack([self.counts, [n_a, n_b, n_groups, n_links, changed]])
-        self.links = np.append(self.links, a[of_a].astype(np.uint64) << _LOW | b[of_b].astype(np.uint64))
+        self.links = np.append(self.links, a[of_a] << ID_BITS | b[of_b])
 
     def of(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """(the pieces' numbers, text by text; the number of each text's first piece, and at the end of all pieces)."""
-        cut = [_BREAK.split(text) if text else [] for text in texts]
-        new = {piece for pieces in cut for piece in pieces}
+        cut = [*map(_cut, texts)]
         if self.letters > REMEMBERED:
             self.forget()
-        new = [piece for piece in new if piece not in self.number]
+        new = [piece for piece in set(chain.from_iterable(cut)) if piece not in self.number]
         if new:
             self._learn(new)
-        numbers = np.fromiter((self.number[piece] for pieces in cut for piece in pieces), np.int64)
+        numbers = np.fromiter(map(self.number.__getitem__, chain.from_iterable(cut)), np.int64)
         return numbers, np.cumsum([0, *map(len, cut)])
 
 
@@ -148,6 +168,12 @@ def _ranges(start: np.ndarray, many: np.ndarray) -> np.ndarray:
     return np.repeat(start - np.cumsum(many) + many, many) + np.arange(int(many.sum()))
 
 
+def _different(values: np.ndarray) -> np.ndarray:
+    """The different values in order; sorting is faster here than numpy's own hashing."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])[: len(values)]]
+
+
 def _distinct(pairs: np.ndarray, documents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The different pairs with the sums of their documents."""
     pairs, which = np.unique(pairs, return_inverse=True)
@@ -158,30 +184,29 @@ def _linked(known: Pieces, texts: list[str | None]) -> np.ndarray:
     """The pairs that each text links, each pair once a text."""
     numbers, first = known.of(texts)
     text = np.repeat(np.arange(len(texts)), np.diff(first))
-    text, piece = np.divmod(np.unique(text * len(known.groups) + numbers), max(1, len(known.groups)))
+    text, piece = np.divmod(_different(text * len(known.groups) + numbers), max(1, len(known.groups)))
     whole = np.bincount(text, known.counts[4][piece], len(texts)) == 0
     text, piece = text[whole[text]], piece[whole[text]]
     many = known.counts[3]
     link = _ranges((np.cumsum(many) - many)[piece], many[piece])
-    pairs, code = np.unique(known.links, return_inverse=True)
-    both = np.unique(np.repeat(text, many[piece]) * len(pairs) + code[link])
-    return pairs[both % max(1, len(pairs))]
+    linked = np.repeat(text, many[piece]) << 2 * ID_BITS | known.links[link]
+    return _different(linked) & (1 << 2 * ID_BITS) - 1
 
 
 def _block(pairs: np.ndarray, blocks: int) -> np.ndarray:
     """The block of each pair; all pairs of one A id are in one block."""
-    return (mix(pairs >> _LOW) % np.uint64(blocks)).astype(np.int64)
+    return (mix((pairs >> ID_BITS).astype(np.uint64)) % np.uint64(blocks)).astype(np.int64)
 
 
 def _counted(docs: DataFrame, pieces: Callable[[], Pieces]) -> DataFrame:
     """(pair, documents): how many documents of a task link the pair."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, pairs, documents = pieces(), np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        known, pairs, documents = pieces(), np.zeros(0, np.int64), np.zeros(0, np.int64)
         for batch in slices(batches):
             more = _linked(known, batch.column("text").to_pylist())
             pairs, documents = _distinct(np.append(pairs, more), np.append(documents, np.ones(len(more), np.int64)))
-        yield pa.record_batch([pa.array(pairs.astype(np.int64)), pa.array(documents)], ["pair", "documents"])
+        yield pa.record_batch([pa.array(pairs), pa.array(documents)], ["pair", "documents"])
 
     return docs.select("text").mapInArrow(run, "pair long, documents long")
 
@@ -195,7 +220,7 @@ class Counts:
         for block, (function, pairs) in functions.items():
             self.functions[block] = function, start
             start += len(pairs)
-        self.pairs = np.concatenate([pairs for _, pairs in functions.values()] or [np.zeros(0, np.uint64)])
+        self.pairs = np.concatenate([pairs for _, pairs in functions.values()] or [np.zeros(0, np.int64)])
 
     def numbers(self, pairs: np.ndarray) -> np.ndarray:
         """Each pair's number, -1 for pairs of other blocks."""
@@ -210,7 +235,7 @@ class Counts:
 
     def add(self, counts: np.ndarray) -> None:
         """Keep the counts, and which of them are the highest of their A id."""
-        a = (self.pairs >> _LOW).astype(np.int64)
+        a = self.pairs >> ID_BITS
         highest = np.zeros(int(a.max(initial=0)) + 1, np.int64)
         np.maximum.at(highest, a, counts)
         self.counts, self.best = counts, counts == highest[a]
@@ -220,7 +245,7 @@ def _functions(pairs: DataFrame, blocks: int) -> DataFrame:
     """(block, function, pairs): the perfect hash function of each block, and its pairs in the order of their numbers."""
 
     def build(table: pa.Table) -> pa.Table:
-        keys = table.column("pair").to_numpy().astype(np.uint64)
+        keys = table.column("pair").to_numpy()
         function = PerfectHash.of(keys)
         ordered = np.empty_like(keys)
         ordered[function.numbers(keys)] = keys
@@ -228,7 +253,7 @@ def _functions(pairs: DataFrame, blocks: int) -> DataFrame:
 
     def blocked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            block = _block(batch.column("pair").to_numpy().astype(np.uint64), blocks)
+            block = _block(batch.column("pair").to_numpy(), blocks)
             yield pa.record_batch([batch.column("pair"), pa.array(block)], ["pair", "block"])
 
     placed = pairs.mapInArrow(blocked, "pair long, block long")
@@ -243,7 +268,7 @@ def _summed(counted: DataFrame, counts: Counts) -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vector = np.zeros(len(shared.value.pairs), np.int64)
         for batch in batches:
-            at = shared.value.numbers(batch.column("pair").to_numpy().astype(np.uint64))
+            at = shared.value.numbers(batch.column("pair").to_numpy())
             np.add.at(vector, at[at >= 0], batch.column("documents").to_numpy()[at >= 0])
         yield pa.record_batch([pa.array([vector.tobytes()])], ["vector"])
 
@@ -261,7 +286,7 @@ def pair_counts(docs: DataFrame, pieces: Callable[[], Pieces]) -> Iterator[Count
     at_once = max(1, MOST_PAIRS // BLOCK_PAIRS)
     for start in range(0, blocks, at_once):
         rows = functions.where(F.col("block").between(start, start + at_once - 1)).collect()
-        found = {row["block"]: (pickle.loads(row["function"]), np.frombuffer(row["pairs"], np.uint64)) for row in rows}
+        found = {row["block"]: (pickle.loads(row["function"]), np.frombuffer(row["pairs"], np.int64)) for row in rows}
         counts = Counts(blocks, found)
         counts.add(_summed(counted, counts))
         yield counts
@@ -302,7 +327,7 @@ def _weighed(docs: DataFrame, pieces: Callable[[], Pieces], counts: Counts, last
                 texts = numbers.tolist()
                 cuts = zip(first.tolist(), first[1:].tolist(), whole.tolist(), strict=False)
                 out["groups"] = pa.array(
-                    [";".join(map(known.groups.__getitem__, texts[i:j])) if good else "" for i, j, good in cuts], pa.string()
+                    ["".join(map(known.groups.__getitem__, texts[i:j]))[:-1] if good else "" for i, j, good in cuts], pa.string()
                 )
                 out = {name: out[name] for name in (field.split()[0] for field in RESULT.split(", "))}
             yield pa.record_batch(list(out.values()), list(out))

@@ -20,7 +20,7 @@ ROOM = 1.6
 
 def _places(keys: np.ndarray, level: int, size: int) -> np.ndarray:
     salt = mix(np.array([level + 1], np.uint64))
-    return (mix(keys ^ salt) % np.uint64(size)).astype(np.int64)
+    return (mix(keys.astype(np.uint64) ^ salt) % np.uint64(size)).astype(np.int64)
 
 
 @dataclass

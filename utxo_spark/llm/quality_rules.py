@@ -17,17 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from utxo_spark.llm.mixing import WORD
-from utxo_spark.llm.shared import stage
+from utxo_spark.llm.shared import let, stage
 
 SAMPLE_ROWS = 2000
 PHRASE = 3
 
 
-def _let(value: Column, use) -> Column:
-    """``use(value)`` with the value worked out once, however often it is used."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
 def _repeated_words(words: Column) -> Column:
     """Words that lie in a phrase of three words found twice or more in the text, the first time included."""
 
@@ -50,14 +45,14 @@ def _repeated_words(words: Column) -> Column:
 
         start = F.struct(F.lit(0).alias("words"), F.lit(0).alias("end"))
         places = F.transform(phrases, lambda hash, at: F.struct(hash.alias("hash"), at.alias("at")))
-        total = F.aggregate(_let(F.sort_array(places), repeated), start, add, lambda state: state["words"])
+        total = F.aggregate(let(F.sort_array(places), repeated), start, add, lambda state: state["words"])
         return F.when(F.size(F.array_distinct(phrases)) < F.size(phrases), total).otherwise(0)
 
     phrases = F.transform(
         F.sequence(F.lit(0), F.size(words) - PHRASE),
         lambda i: F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)),
     )
-    return F.when(F.size(words) >= PHRASE, _let(phrases, covered)).otherwise(0)
+    return F.when(F.size(words) >= PHRASE, let(phrases, covered)).otherwise(0)
 
 
 def text_counts(text: Column) -> Column:
@@ -69,11 +64,11 @@ def text_counts(text: Column) -> Column:
             F.size(words).cast("long").alias("n_words"),
             F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
             (F.length(text) - F.length(F.translate(text, "#*$%&|<>", ""))).cast("long").alias("n_symbols"),
-            _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
+            let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
             _repeated_words(words).cast("long").alias("n_repeat_words"),
         )
 
-    return _let(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), counts)
+    return let(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)), counts)
 
 
 def rules() -> dict[str, Column]:
@@ -90,9 +85,20 @@ def rules() -> dict[str, Column]:
     }
 
 
-def cascade_order(counted: DataFrame, sample_rows: int = SAMPLE_ROWS) -> list[str]:
+def sampled(texts: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+    """The rows of ``sample_rows`` ids, the same in every run.
+
+    The ids are chosen by themselves, so no text but theirs is moved. Rows without
+    an id are in no sample, and rows that share an id come together.
+    """
+    ids = texts.where(F.col("doc_id").isNotNull()).select("doc_id").distinct()
+    chosen = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
+    return texts.join(F.broadcast(chosen), "doc_id", "left_semi")
+
+
+def cascade_order(counted: DataFrame) -> list[str]:
     """The rules by rejected documents per second on a sample, best first."""
-    sample = stage(counted.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows), "rule-sample")
+    sample = stage(counted, "rule-sample")
     merit = {}
     for name, broken in rules().items():
         began = time.perf_counter()
@@ -114,7 +120,7 @@ def apply_quality_rules(docs: DataFrame, min_words: int = 50, repeat_percent: in
     def counted(rows: DataFrame) -> DataFrame:
         return rows.withColumn("counts", text_counts(F.col("text"))).select("doc_id", "text", "counts.*")
 
-    order = cascade_order(counted(texts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_ROWS)))
+    order = cascade_order(counted(sampled(texts)))
     base_failed = (F.col("n_words") < min_words) | (
         100 * F.col("n_repeat_words") > repeat_percent * F.col("n_words")
     )

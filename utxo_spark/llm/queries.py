@@ -15,6 +15,7 @@ from utxo_spark.llm import (
     alignment,
     contamination,
     language,
+    licenses,
     manifest,
     mixing,
     near_duplicates,
@@ -129,3 +130,24 @@ def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
     found = alignment.aligned(_table(spark, folder, "documents"), *definitions)
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
     return found.select("*", digest.alias("groups_sha256")).drop("groups")
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences of every document: where they are named, and what the names and notices say."""
+    found = licenses.find_licenses(_table(spark, folder, "documents"))
+    named = F.transform("names", lambda x: x["label"])
+    places = F.transform("names", lambda x: x["place"].cast("long"))
+
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("names").cast("long").alias("n_base"),
+        F.array_min(places).alias("first_word"),
+        F.array_max(places).alias("last_word"),
+        listed(named).alias("base_labels"),
+        listed(F.concat(named, F.transform("notices", lambda x: x["label"]))).alias("labels"),
+        "score",
+    )

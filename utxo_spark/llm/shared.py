@@ -23,6 +23,11 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def row_key() -> Column:
     """A key of rows (doc_id, text), equal for equal rows only. Keys are in order of doc_id, those without one last."""
     digest = F.unhex(F.md5("text")).alias("digest")
