@@ -54,7 +54,7 @@ def _is_amount(v) -> bool:
     if isinstance(v, bool) or not isinstance(v, (int, Decimal)):
         return False
     d = Decimal(v)
-    return d >= 0 and (d * 10**8) % 1 == 0 and d < 10**8
+    return d >= 0 and (d * 10**8) % 1 == 0 and d < 10**22
 
 
 def reason(doc: str) -> str | None:

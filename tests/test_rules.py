@@ -101,6 +101,19 @@ CASES = [
     ("quoted amount", doc(_set(["tx", 1, "vout", 0, "value"], "0.29")), "amount"),
     ("negative amount", doc(_set(["tx", 1, "vout", 0, "value"], -1)), "amount"),
     ("nine decimals", doc().replace('"value": 0.29', '"value": 0.123456789'), "amount"),
+    ("decimals far behind", doc().replace('"value": 0.29', '"value": 0.29000000000000000001'), "amount"),
+    ("zeros far behind", doc().replace('"value": 0.29', '"value": 0.29000000000000000000'), None),
+    ("tiny exponent", doc().replace('"value": 0.29', '"value": 1e-20'), "amount"),
+    ("one satoshi by exponent", doc().replace('"value": 0.29', '"value": 1e-8'), None),
+    ("10^22 coins", doc().replace('"value": 0.29', '"value": 10000000000000000000000'), "amount"),
+    ("just below", doc().replace('"value": 0.29', '"value": 9999999999999999999999.99999999'), None),
+    ("two objects", doc() + doc(), "json"),
+    ("two objects in a list", doc() + "," + doc(), "json"),
+    ("trailing text", doc() + " x", "json"),
+    ("trailing bracket", doc() + "] {}", "json"),
+    ("white space around", "\n " + doc() + "\t\n", None),
+    ("null link", doc(_set(["nextblockhash"], None)), "hash"),
+    ("null link in an ignored key", doc(_set(["extra"], {"nextblockhash": None})), None),
     ("missing beats hash", doc(lambda d: (d.pop("time"), d.__setitem__("hash", "x"))), "missing"),
     ("input beats integer", doc(lambda d: (d.__setitem__("height", -1), d["tx"][1]["vin"][0].pop("vout"))), "input"),
 ]
@@ -115,6 +128,18 @@ def test_each_rule(spark):
     assert {names[i]: got.get(i) for i in names} == {names[i]: want.get(i) for i in names}
 
 
+def test_large_amounts_reach_the_index(spark):
+    text = doc().replace('"value": 50', '"value": 9999999999999999999999.99999999')
+    rows = [(1, datetime(2024, 1, 1), "p", text)]
+    docs = spark.createDataFrame(rows, "delivery_id long, landed_at timestamp, peer string, doc string")
+    outputs = fl.flatten_outputs(bd.decode_typed(docs)).where("value > 29000000")
+    assert [int(r.value) for r in outputs.collect()] == [10**30 - 1]
+    # Their total is past the range of the column; the block is kept all the same.
+    header = fl.block_headers(bd.decode_typed(docs)).first()
+    assert (header.transactions_count, header.outputs_total) == (2, None)
+    assert bd.read_block_docs(docs).first().tx[0].vout[0].value is None
+
+
 def test_exact_amounts_and_lower_case(spark):
     text = doc(_set(["hash"], H.upper())).replace('"value": 0.29', '"value": 1e-8').replace('"value": 50', '"value": 20999999.9769')
     docs = spark.createDataFrame([(1, datetime(2026, 1, 1), "p", text)], "delivery_id bigint, landed_at timestamp, peer string, doc string")

@@ -20,7 +20,7 @@ DECIMAL_INTEGER_PATTERN = r"^[0-9]+\z"
 
 SAT = "decimal(30,0)"
 SAT_SUM = "decimal(38,0)"
-COIN = "decimal(16,8)"
+COIN = "decimal(30,8)"
 
 
 def is_hash(c: Column) -> Column:

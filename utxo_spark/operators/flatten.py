@@ -6,7 +6,7 @@ also carry their transaction's position and time, which lets the ledger
 attribute credits and debits without joining back to the transactions.
 
 Wire integers are unsigned 32-bit; a value past the signed range of the table
-columns becomes NULL (and is then reported by the null audit) rather than
+columns, or a total past the range of amounts, becomes NULL (and is then reported by the null audit) rather than
 failing the job.
 """
 
@@ -15,15 +15,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from utxo_spark.functions.columns import SAT, epoch_to_ntz, to_satoshi
+from utxo_spark.functions.columns import SAT, SAT_SUM, epoch_to_ntz, to_satoshi
 
 
 def _sat_total(vouts) -> F.Column:
-    zero = F.lit(0).cast(SAT)
+    """The exact sum of output values, with room beyond the columns' own type."""
+    zero = F.lit(0).cast(SAT_SUM)
     return F.aggregate(
-        F.coalesce(vouts, F.array().cast("array<struct<value:decimal(16,8),addresses:array<string>>>")),
+        F.coalesce(vouts, F.array().cast("array<struct<value:decimal(30,8),addresses:array<string>>>")),
         zero,
-        lambda acc, o: (acc + to_satoshi(o["value"])).cast(SAT),
+        lambda acc, o: (acc + to_satoshi(o["value"])).cast(SAT_SUM),
     )
 
 
@@ -33,7 +34,7 @@ def block_headers(blocks: DataFrame) -> DataFrame:
     next_hash is left NULL: a node-supplied next hash is not trusted and the
     link is derived from the stored blocks instead.
     """
-    zero = F.lit(0).cast(SAT)
+    zero = F.lit(0).cast(SAT_SUM)
     return blocks.select(
         F.col("height").try_cast("int").alias("height"),
         "hash",
@@ -44,7 +45,9 @@ def block_headers(blocks: DataFrame) -> DataFrame:
         F.size("tx").cast("int").alias("transactions_count"),
         F.aggregate("tx", F.lit(0), lambda acc, x: acc + F.size(x["vin"])).cast("int").alias("inputs_count"),
         F.aggregate("tx", F.lit(0), lambda acc, x: acc + F.size(x["vout"])).cast("int").alias("outputs_count"),
-        F.aggregate("tx", zero, lambda acc, x: (acc + _sat_total(x["vout"])).cast(SAT)).alias("outputs_total"),
+        F.aggregate("tx", zero, lambda acc, x: (acc + _sat_total(x["vout"])).cast(SAT_SUM))
+        .try_cast(SAT)
+        .alias("outputs_total"),
     )
 
 
@@ -66,7 +69,7 @@ def flatten_transactions(blocks: DataFrame) -> DataFrame:
         "time",
         F.size("tx.vin").cast("int").alias("inputs_count"),
         F.size("tx.vout").cast("int").alias("outputs_count"),
-        _sat_total(F.col("tx.vout")).alias("outputs_total"),
+        _sat_total(F.col("tx.vout")).try_cast(SAT).alias("outputs_total"),
     )
 
 
@@ -80,7 +83,7 @@ def transaction_facts(blocks: DataFrame) -> DataFrame:
         "time",
         F.size("tx.vin").cast("int").alias("inputs_count"),
         F.size("tx.vout").cast("int").alias("outputs_count"),
-        _sat_total(F.col("tx.vout")).alias("outputs_total"),
+        _sat_total(F.col("tx.vout")).try_cast(SAT).alias("outputs_total"),
         F.exists("tx.vin", lambda i: i["coinbase"].isNotNull()).alias("has_coinbase"),
     )
 

@@ -109,7 +109,7 @@ def resolve_inputs(spends: DataFrame) -> DataFrame:
 
 def input_totals(resolved: DataFrame) -> DataFrame:
     """Sum of resolved input values per spending transaction."""
-    return resolved.groupBy("block_height", "txid").agg(sat_sum("value").cast(SAT).alias("inputs_total"))
+    return resolved.groupBy("block_height", "txid").agg(sat_sum("value").try_cast(SAT).alias("inputs_total"))
 
 
 def transaction_totals(txs: DataFrame, resolved: DataFrame) -> DataFrame:
@@ -143,7 +143,7 @@ def block_totals(headers: DataFrame, transactions: DataFrame) -> DataFrame:
     """
     links = link_next_hash(headers.select("height", "hash")).select("height", "next_hash")
     ins = transactions.groupBy(F.col("block_height").alias("height")).agg(
-        sat_sum("inputs_total").cast(SAT).alias("inputs_total")
+        sat_sum("inputs_total").try_cast(SAT).alias("inputs_total")
     )
     return (
         headers.drop("next_hash")
@@ -192,8 +192,8 @@ def address_history(credits: DataFrame, resolved: DataFrame) -> DataFrame:
         .agg(
             F.min("tx_index").alias("tx_index"),
             F.min("time").alias("time"),
-            F.sum("received").cast(SAT).alias("received"),
-            F.sum("sent").cast(SAT).alias("sent"),
+            F.sum("received").try_cast(SAT).alias("received"),
+            F.sum("sent").try_cast(SAT).alias("sent"),
         )
         .select(*HISTORY_COLUMNS)
     )
@@ -220,7 +220,7 @@ def history_totals(history: DataFrame) -> DataFrame:
 
     def part(c: str, confirmed: bool):
         keep = conf if confirmed else ~conf
-        return F.coalesce(F.sum(F.when(keep, F.col(c))), zero).cast(SAT)
+        return F.coalesce(F.sum(F.when(keep, F.col(c))), zero).try_cast(SAT)
 
     return history.groupBy("address").agg(
         F.count_if(conf).cast("int").alias("count_history_confirmed"),

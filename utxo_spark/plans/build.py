@@ -121,7 +121,9 @@ def build_index(
     if targets is not None:
         verdict = ch.index_identity_check(targets, coin, chain, 1, start_height).where(F.col("target") == target)
         row = verdict.first()
-        if row is not None and not row["accepted"]:
+        if row is None:
+            raise st.IdentityMismatch(f"target {target} is not among the index targets")
+        if not row["accepted"]:
             raise st.IdentityMismatch(f"target {target} refused: {row['reason']}")
     st.check_identity(spark, path, coin, chain, 1, start_height)
     scratch = f"{path}/_stage"

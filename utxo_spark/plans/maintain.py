@@ -140,7 +140,7 @@ def _recompute_history(keys: DataFrame, outputs: DataFrame, pairs: DataFrame, tx
     )
     entries = credits.unionByName(debits).join(keys, HIST_KEY, "left_semi")
     sums = entries.groupBy(*HIST_KEY).agg(
-        F.sum("received").cast(SAT).alias("received"), F.sum("sent").cast(SAT).alias("sent")
+        F.sum("received").try_cast(SAT).alias("received"), F.sum("sent").try_cast(SAT).alias("sent")
     )
     meta = txs.groupBy("block_height", "txid").agg(F.min("index").alias("tx_index"), F.min("time").alias("time"))
     return sums.join(meta, ["block_height", "txid"]).select(*lg.HISTORY_COLUMNS)

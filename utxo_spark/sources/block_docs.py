@@ -13,6 +13,10 @@ inferred:
   rest of the document still parses, which is how out-of-range integers are
   found.
 
+Both stop at the end of the first object and round an amount to the decimals of
+its type. Two narrow looks at the text itself find what they pass over: text after
+the object, and amounts with more decimals than the typed view keeps.
+
 Both parses run inside the scan's tasks; nothing here shuffles except the
 final de-duplication of exact copy rows.
 """
@@ -38,15 +42,17 @@ TYPED_DOC_SCHEMA = (
     "size bigint, time bigint, "
     "tx array<struct<txid:string,hash:string,hex:string,"
     "vin:array<struct<coinbase:string,txid:string,vout:bigint>>,"
-    "vout:array<struct<value:decimal(38,18),scriptPubKey:struct<addresses:array<string>>>>>>"
+    "vout:array<struct<value:decimal(38,16),scriptPubKey:struct<addresses:array<string>>>>>>"
 )
 
 # Schema of a decoded block, as the index jobs consume it.
 BLOCK_TX_TYPE = (
     "array<struct<txid:string,hash:string,hex:string,"
     "vin:array<struct<coinbase:string,txid:string,vout:bigint>>,"
-    "vout:array<struct<value:decimal(16,8),addresses:array<string>>>>>"
+    "vout:array<struct<value:decimal(30,8),addresses:array<string>>>>>"
 )
+# The same with the narrower amounts that readers of single blocks expect.
+READ_TX_TYPE = BLOCK_TX_TYPE.replace("decimal(30,8)", "decimal(16,8)")
 
 # Keys an input item may carry; any other key breaks the 'input' rule.
 INPUT_KEYS = ["coinbase", "txid", "vout", "sequence", "scriptSig", "txinwitness"]
@@ -55,7 +61,8 @@ INPUT_KEYS = ["coinbase", "txid", "vout", "sequence", "scriptSig", "txinwitness"
 REASONS = ["json", "missing", "input", "hash", "hex", "integer", "amount"]
 
 _RAW_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt_record"}
-_NULL_LINK = r'"(previousblockhash|nextblockhash)"\s*:\s*null'
+# Numbers whose last digits the typed view may have rounded away.
+_LONG_NUMBER = r"\.[0-9]{17}|[0-9][eE]-[0-9]"
 
 
 def load_block_docs(spark: SparkSession, path: str) -> DataFrame:
@@ -81,6 +88,23 @@ def _any(arr: Column, pred) -> Column:
     return _false_if_null(F.exists(arr, pred))
 
 
+def one_object(doc: Column) -> Column:
+    """True when a text is one JSON object alone, white space aside.
+
+    The text is read as the first item of a list. An object put behind it is the
+    second item only if nothing else ends the list or comes between.
+    """
+    items = F.from_json(F.concat(F.lit("["), doc, F.lit(",{}]")), "array<struct<hash:string>>")
+    return doc.rlike(r"\A\s*\{") & F.coalesce(F.size(items) == 2, F.lit(False))
+
+
+def _exact_values(doc: Column) -> Column:
+    """The amounts of all outputs as they are written, for texts with long numbers; else NULL."""
+    read = F.variant_get(F.try_parse_json(doc), "$.tx", "array<struct<vout:array<struct<value:string>>>>")
+    values = F.flatten(F.transform(read, lambda tx: F.transform(tx["vout"], lambda o: o["value"])))
+    return F.when(doc.rlike(_LONG_NUMBER), values)
+
+
 def _parsed(docs: DataFrame) -> DataFrame:
     """Attach the raw and typed parses plus per-item facts used by the rules."""
     stage = docs.select(
@@ -89,8 +113,9 @@ def _parsed(docs: DataFrame) -> DataFrame:
         "peer",
         F.from_json("doc", RAW_DOC_SCHEMA, _RAW_OPTIONS).alias("r"),
         F.from_json("doc", TYPED_DOC_SCHEMA).alias("t"),
-        (~F.col("doc").rlike(r"\A\s*\{")).alias("not_object"),
-        F.col("doc").rlike(_NULL_LINK).alias("null_link"),
+        (~one_object(F.col("doc"))).alias("not_object"),
+        F.json_object_keys("doc").alias("keys"),
+        _exact_values(F.col("doc")).alias("exact"),
     )
     empty = F.array().cast("array<string>")
     # Every input and output item of the document, each parsed once here so the
@@ -143,12 +168,12 @@ def _typed_tx_type() -> str:
     return (
         "struct<txid:string,hash:string,hex:string,"
         "vin:array<struct<coinbase:string,txid:string,vout:bigint>>,"
-        "vout:array<struct<value:decimal(38,18),scriptPubKey:struct<addresses:array<string>>>>>"
+        "vout:array<struct<value:decimal(38,16),scriptPubKey:struct<addresses:array<string>>>>>"
     )
 
 
 def _typed_vout_type() -> str:
-    return "array<struct<value:decimal(38,18),scriptPubKey:struct<addresses:array<string>>>>"
+    return "array<struct<value:decimal(38,16),scriptPubKey:struct<addresses:array<string>>>>"
 
 
 def _reason() -> Column:
@@ -195,9 +220,8 @@ def _reason() -> Column:
 
     hash_bad = (
         ~is_hash(r["hash"])
-        | (r["previousblockhash"].isNotNull() & ~is_hash(r["previousblockhash"]))
-        | (r["nextblockhash"].isNotNull() & ~is_hash(r["nextblockhash"]))
-        | F.col("null_link")
+        | (has(F.col("keys"), "previousblockhash") & ~is_hash(r["previousblockhash"]))
+        | (has(F.col("keys"), "nextblockhash") & ~is_hash(r["nextblockhash"]))
         | _any(
             r["tx"],
             lambda tx: ~is_hash(tx["hash"]) | (tx["txid"].isNotNull() & ~is_hash(tx["txid"])),
@@ -218,7 +242,13 @@ def _reason() -> Column:
 
     amount_bad = _any(F.col("vouts"), lambda o: has(o["k"], "value") & o["num"].isNull()) | _any(
         F.col("values"),
-        lambda v: v.isNull() | (v < 0) | (v != F.round(v, 8)) | (v >= F.lit(100_000_000)),
+        lambda v: v.isNull() | (v < 0) | (v != F.round(v, 8)),
+    )
+    # A number with an exponent is a double here: too small a one was rounded in the typed view.
+    amount_bad = amount_bad | _any(
+        F.col("exact"),
+        lambda v: v.rlike(r"\A[^eE]*\.[0-9]{8}[0-9]*[1-9]\z")
+        | (v.rlike("[eE]-") & (F.round(v.try_cast("decimal(38,16)"), 8).cast("double") != v.try_cast("double"))),
     )
 
     checks = [json_bad, missing, input_bad, hash_bad, hex_bad, integer_bad, amount_bad]
@@ -282,7 +312,7 @@ def decode_typed(docs: DataFrame) -> DataFrame:
     """Typed decode of documents already known to be valid.
 
     Hashes and hex are lower-cased, a missing txid falls back to the hash and
-    amounts become exact decimal(16,8) coins.
+    amounts become exact decimal(30,8) coins.
     """
     t = F.from_json("doc", TYPED_DOC_SCHEMA)
     return docs.select("delivery_id", "landed_at", t.alias("t")).select(
@@ -311,7 +341,7 @@ def decode_typed(docs: DataFrame) -> DataFrame:
                 F.transform(
                     x["vout"],
                     lambda o: F.struct(
-                        o["value"].cast("decimal(16,8)").alias("value"),
+                        o["value"].cast("decimal(30,8)").alias("value"),
                         o["scriptPubKey"]["addresses"].alias("addresses"),
                     ),
                 ).alias("vout"),
@@ -321,7 +351,11 @@ def decode_typed(docs: DataFrame) -> DataFrame:
 
 
 def read_block_docs(docs: DataFrame) -> DataFrame:
-    """Every accepted document decoded into one typed nested row per delivery_id."""
+    """Every accepted document decoded into one typed nested row per delivery_id.
+
+    Amounts are decimal(16,8) here; one of 10^8 coins or more, which the index
+    tables hold exactly, is NULL in this view.
+    """
     accepted = accepted_headers(docs).select("delivery_id")
     chosen = docs.join(accepted, "delivery_id", "left_semi").dropDuplicates(["delivery_id"])
-    return decode_typed(chosen)
+    return decode_typed(chosen).withColumn("tx", F.col("tx").try_cast(READ_TX_TYPE))
