@@ -25,6 +25,7 @@ from utxo_spark.operators import reads as rd
 from utxo_spark.operators import walk as wk
 from utxo_spark.plans import build as bl
 from utxo_spark.plans import maintain as mt
+from utxo_spark.plans import stored as sd
 from utxo_spark.plans import sync as sy
 from utxo_spark.plans.index import Ledger
 from utxo_spark.operators.order import kth_smallest
@@ -353,6 +354,21 @@ def address_history_page(spark: SparkSession, root: str) -> DataFrame:
     return rd.address_history_page(history, cursors)
 
 
+def serve_stored_index(spark: SparkSession, root: str, cut: datetime | None = None) -> DataFrame:
+    """Answer all keyed requests from a stored index that was built earlier and is brought up to date first.
+
+    The earlier run is that over the documents landed up to ``cut``, by default
+    the middle of the landing window.
+    """
+    docs = landed_docs(spark, root)
+    path = st.shared_folder(spark, "stored")
+    cut = cut or _midpoint(docs)
+    sd.StoredIndex.create(spark, path).add(docs.where(F.col("landed_at") <= F.lit(cut)))
+    index = sd.StoredIndex.open(spark, path)
+    index.add(docs)
+    return index.answer(lookup_keys(spark, root))
+
+
 # Point-in-time views, approximations and maintenance -----------------------------------
 
 
