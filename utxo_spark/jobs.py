@@ -22,9 +22,11 @@ from utxo_spark.operators import diff as df
 from utxo_spark.operators import flows as fw
 from utxo_spark.operators import ledger as lg
 from utxo_spark.operators import reads as rd
+from utxo_spark.operators import trace as tr
 from utxo_spark.operators import walk as wk
 from utxo_spark.plans import build as bl
 from utxo_spark.plans import maintain as mt
+from utxo_spark.plans import mempool as mp
 from utxo_spark.plans import stored as sd
 from utxo_spark.plans import sync as sy
 from utxo_spark.plans.index import Ledger
@@ -549,6 +551,29 @@ def sync_from_node(spark: SparkSession, root: str, target: str = "ledger_main")
     )
 
 
+# Unconfirmed transactions -----------------------------------------------------------------
+
+
+def _triaged(spark: SparkSession, root: str, led: Ledger) -> DataFrame:
+    sightings = spark.read.parquet(table_path(root, "mempool_docs"))
+    transactions, _ = mp.read_sightings(sightings)
+    return mp.triage_mempool(transactions, led.tx_facts, led.inputs)
+
+
+def triage_mempool(spark: SparkSession, root: str) -> DataFrame:
+    """What became of every unconfirmed transaction seen."""
+    return _triaged(spark, root, ledger(spark, root)).select("txid", "first_seen", "sightings", "status")
+
+
+def index_mempool(spark: SparkSession, root: str) -> DataFrame:
+    """The stats of all addresses with the live unconfirmed transactions."""
+    led = ledger(spark, root)
+    live = st.cut_lineage(_triaged(spark, root, led).where("status = 'live'"))
+    tables = st.staged(spark, {"history": led.history, "unspent": led.unspent, "stats": led.stats}, "confirmed")
+    laid = mp.index_with_unconfirmed(live, led.inputs_x, led.outputs, tables)
+    return st.staged(spark, laid, "with-unconfirmed")["stats"]
+
+
 # Further questions ------------------------------------------------------------------------
 
 
@@ -596,5 +621,11 @@ def index_diff(spark: SparkSession, root: str, cut: datetime | None = None) -> D
     return df.index_diff(before, after)
 
 
+def trace_funds(spark: SparkSession, root: str) -> DataFrame:
+    """Where the money of the requested outputs went."""
+    spends = st.cut_lineage(ledger(spark, root).spends)
+    return tr.trace_funds(spends, rd.lookup_outpoint(spends, lookup_keys(spark, root)))
+
+
 def address_clusters(spark: SparkSession, root: str) -> DataFrame:
     return cl.address_clusters(ledger(spark, root).resolved)
