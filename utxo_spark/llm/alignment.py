@@ -46,12 +46,14 @@ MOST_PAIRS = 16_000_000
 BLOCK_PAIRS = 250_000
 # Characters of the pieces that a worker process remembers, from one task to the next.
 REMEMBERED = 4_000_000
+# The first tokenizer's results take about a thousand times as many bytes as pieces.
+LEARNED_AT_ONCE = 10_000
 # Bits of an id; a pair of ids is one number, the A id first.
 ID_BITS = 20
 
 _BREAK = re.compile(r"(?<=\S) (?!\Z)")
-# Texts without any of these break at every space.
-_OTHER_SPACES = re.compile(r"\A |\s | \Z")
+# Texts with none of these inside break at every space.
+_BEFORE_SPACE = [chr(i) + " " for i in range(0x3001) if chr(i).isspace()]
 RESULT = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
 
 
@@ -66,7 +68,9 @@ def _cut(text: str | None) -> list[str]:
     """The pieces of a text, each without the space before it."""
     if not text:
         return []
-    return _BREAK.split(text) if _OTHER_SPACES.search(text) else text.split(" ")
+    if text[0] == " " or text[-1] == " " or any(pair in text for pair in _BEFORE_SPACE):
+        return _BREAK.split(text)
+    return text.split(" ")
 
 
 def _flat(ids: list[list[int]]) -> np.ndarray:
@@ -74,7 +78,7 @@ def _flat(ids: list[list[int]]) -> np.ndarray:
 
 
 class Pieces:
-    """The pieces of text met so far and their alignments, in arrays by number of piece and of link."""
+    """The pieces of text met so far and their alignments, in arrays by number of piece, of link and of token."""
 
     def __init__(self, a: bytes, b: bytes):
         self.a = Tokenizer.from_buffer(a)
@@ -98,7 +102,8 @@ class Pieces:
     def forget(self) -> None:
         self.number: dict[str, int] = {}
         self.letters = 0
-        self.groups: list[str] = []
+        # Tokens in the order of their groups, as places in ``names``.
+        self.marked = np.zeros(0, np.int32)
         # Per piece: A tokens, B tokens, groups, links, and 1 if the tokenizers do not give the text back.
         self.counts = np.zeros((5, 0), np.int64)
         self.links = np.zeros(0, np.int64)
@@ -133,21 +138,27 @@ class Pieces:
         last_a[of_a[both]], last_b[of_b[both]] = 1, 1
         group = np.append(2 * (np.cumsum(last_a) - last_a), 2 * (np.cumsum(last_b) - last_b) + 1)
         marked = np.append(3 * a + last_a, 3 * b + 2 * last_b)[np.argsort(group, kind="stable")]
-        names, last = [*map(self.names.__getitem__, marked.tolist())], np.cumsum(n_a + n_b).tolist()
-        self.groups += ["".join(names[i:j]) for i, j in zip([0, *last], last)]
+        self.marked = np.append(self.marked, marked.astype(np.int32))
         self.number |= zip(pieces, range(len(self.number), len(self.number) + len(pieces)))
         self.letters += sum(map(len, pieces))
         self.counts = np.hstack([self.counts, [n_a, n_b, n_groups, n_links, changed]])
         self.links = np.append(self.links, a[of_a] << ID_BITS | b[of_b])
 
+    def groups(self, numbers: np.ndarray, first: np.ndarray) -> list[str]:
+        """The groups of texts given by their pieces."""
+        many = self.counts[0] + self.counts[1]
+        marked = self.marked[_ranges((np.cumsum(many) - many)[numbers], many[numbers])]
+        names, ends = [*map(self.names.__getitem__, marked.tolist())], np.append(0, np.cumsum(many[numbers]))[first].tolist()
+        return ["".join(names[i:j])[:-1] for i, j in zip(ends, ends[1:], strict=False)]
+
     def of(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """(the pieces' numbers, text by text; the number of each text's first piece, and at the end of all pieces)."""
         cut = [*map(_cut, texts)]
         if self.letters > REMEMBERED:
             self.forget()
         new = [piece for piece in set(chain.from_iterable(cut)) if piece not in self.number]
-        if new:
-            self._learn(new)
+        for start in range(0, len(new), LEARNED_AT_ONCE):
+            self._learn(new[start : start + LEARNED_AT_ONCE])
         numbers = np.fromiter(map(self.number.__getitem__, chain.from_iterable(cut)), np.int64)
         return numbers, np.cumsum([0, *map(len, cut)])
 
@@ -184,7 +195,7 @@ def _linked(known: Pieces, texts: list[str | None]) -> np.ndarray:
     """The pairs that each text links, each pair once a text."""
     numbers, first = known.of(texts)
     text = np.repeat(np.arange(len(texts)), np.diff(first))
-    text, piece = np.divmod(_different(text * len(known.groups) + numbers), max(1, len(known.groups)))
+    text, piece = np.divmod(_different(text * len(known.number) + numbers), max(1, len(known.number)))
     whole = np.bincount(text, known.counts[4][piece], len(texts)) == 0
     text, piece = text[whole[text]], piece[whole[text]]
     many = known.counts[3]
@@ -324,11 +335,8 @@ def _weighed(docs: DataFrame, pieces: Callable[[], Pieces], counts: Counts, last
                 del out["text"]
                 for i, name in enumerate(("n_a", "n_b", "n_groups", "n_links")):
                     out[name] = pa.array(_sums(known.counts[i][numbers], first) * whole)
-                texts = numbers.tolist()
-                cuts = zip(first.tolist(), first[1:].tolist(), whole.tolist(), strict=False)
-                out["groups"] = pa.array(
-                    ["".join(map(known.groups.__getitem__, texts[i:j]))[:-1] if good else "" for i, j, good in cuts], pa.string()
-                )
+                groups = known.groups(numbers, first)
+                out["groups"] = pa.array([x if good else "" for x, good in zip(groups, whole.tolist(), strict=True)], pa.string())
                 out = {name: out[name] for name in (field.split()[0] for field in RESULT.split(", "))}
             yield pa.record_batch(list(out.values()), list(out))
 
