@@ -25,6 +25,7 @@ would change has no tokens.
 from __future__ import annotations
 
 import math
+import os
 import pickle
 import re
 from collections.abc import Callable, Iterator
@@ -47,7 +48,7 @@ BLOCK_PAIRS = 250_000
 # Characters of the pieces that a worker process remembers, from one task to the next.
 REMEMBERED = 4_000_000
 # The first tokenizer's results take about a thousand times as many bytes as pieces.
-LEARNED_AT_ONCE = 10_000
+LEARNED_AT_ONCE = 30_000
 # Bits of an id; a pair of ids is one number, the A id first.
 ID_BITS = 20
 
@@ -85,6 +86,8 @@ class Pieces:
         self.a.encode_special_tokens = True
         self.a.no_truncation()
         self.a.no_padding()
+        # Spark runs a task on every core, so the encoder needs no threads of its own.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.b = SentencePieceProcessor(model_proto=b)
         letters = _byte_letters()
         self.bytes_a = [b""] * self.a.get_vocab_size()
