@@ -34,6 +34,7 @@ from utxo_spark.operators.order import kth_smallest
 from utxo_spark.sources import block_docs as bd
 from utxo_spark.sources import node_replies as nr
 from utxo_spark.sources import store as st
+from utxo_spark.streaming import deposits as dp
 from utxo_spark.streaming import ingest as ig
 
 
@@ -525,6 +526,13 @@ def approx_daily_receiving_addresses(spark: SparkSession, root: str) -> DataFram
     return ig.daily_receiving_addresses(_ingest(spark, root, "stream-days", sketches=True))
 
 
+def stream_deposits(spark: SparkSession, root: str) -> DataFrame:
+    """Payments to all requested addresses as blocks land, with the status each has in the end."""
+    watched = dp.watched_addresses(lookup_keys(spark, root))
+    source = ig.doc_stream(spark, root, "block_docs.parque[t]")
+    return dp.deposits(dp.stream_deposits(spark, source, watched, st.shared_folder(spark, "stream-deposits")))
+
+
 BLOCKS_SCHEMA = (
     "height int, hash string, prev_hash string, next_hash string, size int, time timestamp_ntz, "
     "transactions_count int, inputs_count int, inputs_total decimal(30,0), outputs_count int, "

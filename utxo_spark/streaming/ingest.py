@@ -23,6 +23,7 @@ output can be spent at any later height and late blocks change the past.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -232,15 +233,23 @@ def run_ingest(
     state_path: str,
     opts: StreamOptions,
     checkpoint: str | None = None,
+    then: Callable[[StreamState, int], None] | None = None,
 ) -> StreamState:
     """Run the ingestion stream until it has caught up with the files present, then stop.
 
     The checkpoint folder records which files each batch took, so a rerun
-    with the same folders resumes where the last one stopped.
+    with the same folders resumes where the last one stopped. ``then`` is called
+    after each batch has landed and may write tables of its own for it.
     """
     state = StreamState(spark, state_path)
+
+    def take(batch: DataFrame, batch_id: int) -> None:
+        _land_batch(state, opts, batch, batch_id)
+        if then is not None:
+            then(state, batch_id)
+
     query = (
-        source.writeStream.foreachBatch(lambda df, batch_id: _land_batch(state, opts, df, batch_id))
+        source.writeStream.foreachBatch(take)
         .option("checkpointLocation", checkpoint or f"{state_path}/_checkpoint")
         .trigger(availableNow=True)
         .start()
