@@ -46,7 +46,7 @@ from utxo_spark.llm.words import mix, slices
 MOST_PAIRS = 16_000_000
 BLOCK_PAIRS = 250_000
 # Characters of the pieces that a worker process remembers, from one task to the next.
-REMEMBERED = 4_000_000
+REMEMBERED = 10_000_000
 # The first tokenizer's results take about a thousand times as many bytes as pieces.
 LEARNED_AT_ONCE = 30_000
 # Bits of an id; a pair of ids is one number, the A id first.
