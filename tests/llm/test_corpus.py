@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
 from utxo_spark.llm import contamination, language, mixing, near_duplicates, quality_rules, quality_votes
@@ -121,7 +122,7 @@ def test_changed_words_do_not_hide_a_test_item(spark):
 
 
 def test_every_allowed_change_leaves_a_seed():
-    for n, changed in ((8, 1), (9, 1), (10, 2), (14, 2), (15, 3), (19, 3), (20, 4)):
+    for n, changed in ((5, 1), (6, 1), (7, 1), (8, 1), (9, 1), (10, 2), (14, 2), (15, 3), (19, 3), (20, 4)):
         seeds = [int(mask, 2) << at for mask in contamination.seeds_for(n) for at in range(n - len(mask) + 1)]
         for places in combinations(range(n), changed):
             gone = sum(1 << i for i in places)
@@ -134,16 +135,59 @@ def test_short_items_are_found(spark):
     around = _words(rng, 30)
     rows = []
     for i, item in enumerate(items):
-        # Every fifth word may differ from eight words on.
-        changed = [("new" if j % 5 == 2 and len(item) >= 8 and j < len(item) // 5 * 5 else word) for j, word in enumerate(item)]
+        # One word of every five may differ.
+        changed = [("new" if j % 5 == 2 and j < len(item) // 5 * 5 else word) for j, word in enumerate(item)]
         rows.append((i, " ".join(around + changed + around + changed)))
-    rows.append((99, " ".join(items[2][:6] + around + items[3][:6])))
+    rows.append((99, " ".join(items[2][:5] + around + items[3][:6])))
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     table = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
     found = contamination.contaminated_passages(docs, table).collect()
     assert sorted((r.doc_id, r.item_id, r.first_word) for r in found) == [(i, i, 30) for i in range(len(items))]
 
 
+def test_passages_equal_a_comparison_at_every_offset(spark):
+    """Every text against every item at every offset, with few different words so that texts repeat themselves."""
+    rng = random.Random(12)
+    items = [rng.choices("abc", k=rng.choice([1, 2, 4, 5, 7, 9, 14, 16, 23, 40])) for _ in range(25)]
+    items += [["buy", "now"] * 12, ["buy", "now"] * 11 + ["or", "never"]]
+    texts = [rng.choices("abc", k=rng.randint(0, 60)) for _ in range(30)]
+    texts += [["buy", "now"] * 30, ["now"] + ["buy", "now"] * 8 + ["x"] + ["buy", "now"] * 9, items[9] + ["d"] + items[20]]
+    expected = set()
+    for i, text in enumerate(texts):
+        for j, item in enumerate(items):
+            least = min(contamination.MIN_WORDS, len(item))
+            most = 0
+            for offset in range(least - len(item), len(text) - least + 1):
+                same = [0 <= offset + k < len(text) and text[offset + k] == word for k, word in enumerate(item)]
+                inside = range(max(0, -offset), min(len(item), len(text) - offset) - least + 1)
+                good = [k for k in inside if 100 * sum(same[k : k + least]) >= contamination.PERCENT * least]
+                stretches = [[k for k in good if all(x in good for x in range(min(g, k), max(g, k)))] for g in good]
+                longest = max(stretches, key=len, default=[])
+                most = max(most, sum(same[longest[0] : longest[-1] + least]) if longest else 0)
+            if most:
+                expected.add((i, j, most))
+    docs = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(texts)], "doc_id long, text string")
+    table = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
+    found = contamination.contaminated_passages(docs, table).collect()
+    assert len(expected) > 100
+    assert {(r.doc_id, r.item_id, r.n_equal) for r in found} == expected
+
+
+def test_a_million_repeated_words_are_compared_in_bounded_memory():
+    items = contamination._Items([1, 2], ["buy now " * 50, "buy now " * 49 + "or never"])
+    rows = pa.record_batch([pa.array(["buy now " * 500_000])], ["text"])
+    assert contamination._found(items, rows, 20, 80) == [(0, 0, 0, 100, 100), (0, 1, 0, 98, 98)]
+
+
+def test_short_answers_remove_no_document(spark):
+    docs = spark.createDataFrame([(1, "well yes"), (2, "one two three four five six seven eight")], "doc_id long, text string")
+    items = [(1, "Yes"), (2, "one two three four five six seven"), (3, "two three four five six seven eight!")]
+    table = spark.createDataFrame(items, "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in contamination.contaminated_passages(docs, table).collect()} == {(1, 1), (2, 2), (2, 3)}
+    assert contamination.without_contaminated(docs, table).count() == 2
+    assert [r.doc_id for r in contamination.without_contaminated(docs, table, 7).collect()] == [1]
+
+
 def test_missing_and_repeated_ids_lose_no_clean_document(spark):
     rng = random.Random(6)
     item, *clean = (" ".join(_words(rng, 40)) for _ in range(4))
@@ -277,3 +321,31 @@ def test_empty_tables(docs, scratch_dir):
         token_counts.count_tokens(none, token_counts.read_tokenizer(path), f"{scratch_dir}/cache"),
     ):
         assert found.count() == 0
+
+
+def test_row_filters_keep_columns_of_any_name(spark):
+    # The credential is made up for this test.
+    rng = random.Random(2)
+    item, copied, clean = (" ".join(_words(rng, 40)) for _ in range(3))
+    texts = [item, copied, copied, f"{clean} password = abcdefgh1", None]
+    names = ["doc_id", "text", "_key", "key", "spans", "_spans", "a.b", "doc", "count", "quality", "label"]
+    rows = [(i, text, *(f"{name}{i}" for name in names[2:])) for i, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, ", ".join(["doc_id long", *(f"`{name}` string" for name in names[1:])]))
+    labels = spark.createDataFrame([(i, 1) for i in range(5)], "doc_id long, quality int")
+    table = spark.createDataFrame([(1, item)], "item_id long, text string")
+    for of, gone, filtered in (
+        (docs, set(), quality_votes.with_quality(docs, labels, 0.3)),
+        (docs, {2}, near_duplicates.without_near_duplicates(docs)),
+        (docs, {0}, contamination.without_contaminated(docs, table)),
+        (docs.limit(0), {0, 1, 2, 3, 4}, contamination.without_contaminated(docs.limit(0), table)),
+        (docs.limit(0), {0, 1, 2, 3, 4}, near_duplicates.without_near_duplicates(docs.limit(0))),
+    ):
+        assert filtered.columns == of.columns
+        assert Counter(map(tuple, filtered.collect())) == Counter(row for row in rows if row[0] not in gone)
+    masked = secrets.redacted(docs)
+    assert masked.columns == names
+    rows[3] = (3, f"{clean} [secret]", *rows[3][2:])
+    assert Counter(map(tuple, masked.collect())) == Counter(rows)
+    mix = mixing.repeated_documents(mixing.mixed(docs.withColumn("source", secrets.F.lit("web"))))
+    assert mix.columns == [*names, "source"]
+    assert {tuple(r)[:-1] for r in mix.collect()} <= set(map(tuple, docs.collect()))

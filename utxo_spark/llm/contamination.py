@@ -10,8 +10,15 @@ looked up among them.
 Each hit lays the item along the document at one offset. The words around the
 hit are then compared one by one: a document is contaminated if at least
 ``MIN_WORDS`` consecutive places (or the whole item, if it is shorter) agree in
-``PERCENT`` of their words. An item of fewer than ``SHORT_WORDS`` words must
-occur word for word.
+``PERCENT`` of their words. For an item of fewer than ``EXACT_WORDS`` words that
+means word for word.
+
+So short an item, an answer like "yes", also stands in many clean documents. It is
+reported like any other, but documents are removed only for items of at least
+``REMOVE_WORDS`` words.
+
+Where a text repeats itself, seeds hit in long rows along the same offsets. Only
+the first hit of each row is followed up.
 
 The items are taken in blocks of bounded size. A block is broadcast and all
 documents are read against it, so a benchmark of any size needs no more memory.
@@ -26,41 +33,57 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from utxo_spark.llm.shared import row_key
+from utxo_spark.llm.shared import keyed, row_key
 from utxo_spark.llm.words import Words, find_words, mix, slices, word_hashes
 
 # The words that each seed looks at. One of SEEDS hits any 15 words of which 3 differ and any
-# 20 of which 4 do; one of SHORT_SEEDS any 8 of which 1 does and any 10 of which 2 do.
+# 20 of which 4 do; one of SHORT_SEEDS any 8 of which 1 does and any 10 of which 2 do; one of
+# TINY_SEEDS any 5 to 7 of which 1 does.
 SEEDS = ("11101111", "11010010111", "1110100010011", "1101110011", "11110001011", "1000101010111")
 SHORT_SEEDS = ("111111", "1110111", "11011011", "111000111", "1101001011")
+TINY_SEEDS = ("1111", "10111", "11011", "11101")
 SEEDS_WORDS = 15
 SHORT_WORDS = 8
+EXACT_WORDS = 5
+REMOVE_WORDS = 8
 MIN_WORDS = 20
 PERCENT = 80
 # Bytes of item text that one block may hold.
 BLOCK_BYTES = 16 << 20
+# Words compared at once where an item hits a text at many offsets.
+COMPARED = 1 << 20
 
 _PUNCTUATION = np.array([not chr(x).isalnum() for x in range(128)] + [False] * 128)
+# The same words as a pattern.
+WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def seeds_for(n_words: int) -> tuple[str, ...]:
     """The masks under which an item of so many words is looked up."""
     if n_words >= SEEDS_WORDS:
         return SEEDS
-    return SHORT_SEEDS if n_words >= SHORT_WORDS else ("1" * n_words,)
+    if n_words >= SHORT_WORDS:
+        return SHORT_SEEDS
+    return TINY_SEEDS if n_words >= EXACT_WORDS else ("1" * n_words,)
 
 
-def _seed_hashes(words: Words, hashes: np.ndarray, mask: str) -> tuple[np.ndarray, np.ndarray]:
-    """(first word, hash) of every place where the seed fits into one text."""
+def _seed_hashes(words: Words, hashes: np.ndarray, mask: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(first word, hash, hash one word before) of every place where the seed fits into one text.
+
+    The hash before is 0 at the first place of a text.
+    """
     n = len(hashes) - len(mask) + 1
     if n <= 0:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64)
     total = np.full(n, int(mask, 2), np.uint64)
     for i, used in enumerate(mask):
         if used == "1":
             total = (total + hashes[i : i + n]) * np.uint64(0x9E3779B97F4A7C15)
+    total = mix(total)
+    before = np.append(np.uint64(0), total[:-1])
+    before[words.first[:-1][words.first[:-1] < n]] = 0
     at = np.flatnonzero(words.text[:n] == words.text[len(mask) - 1 :])
-    return at, mix(total[at])
+    return at, total[at], before[at]
 
 
 def _lower() -> Column:
@@ -81,39 +104,49 @@ class _Items:
         self.words, self.hashes = _read(pa.array(texts, pa.string()))
         # Items of SEEDS_WORDS and more words share their masks.
         size = np.minimum(self.words.count, SEEDS_WORDS)
-        self.short = size < SHORT_WORDS
-        self.masks = sorted({mask for n in np.unique(size[size > 0]).tolist() for mask in seeds_for(n)})
-        places, seeds = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
-        for mask in self.masks:
+        # Per mask: (hash, hash before, first word) of the items' seeds, in order.
+        self.seeds = {}
+        for mask in sorted({mask for n in np.unique(size[size > 0]).tolist() for mask in seeds_for(n)}):
             own = np.array([mask in seeds_for(n) for n in range(SEEDS_WORDS + 1)])[size]
-            at, found = _seed_hashes(self.words, self.hashes, mask)
-            keep = own[self.words.text[at]]
-            places.append(at[keep])
-            seeds.append(found[keep])
-        seed_hash = np.concatenate(seeds)
-        order = np.argsort(seed_hash, kind="stable")
-        self.seed, self.at = seed_hash[order], np.concatenate(places)[order]
+            at, found, before = _seed_hashes(self.words, self.hashes, mask)
+            order = np.lexsort((before, found))
+            order = order[own[self.words.text[at[order]]]]
+            self.seeds[mask] = found[order], before[order], at[order]
 
     def hits(self, words: Words, hashes: np.ndarray) -> np.ndarray:
-        """Rows of (text, item, place of the item's first word in that text), each once.
-
-        Short items are found word for word, so their first place in a text is enough.
-        """
+        """Rows of (text, item, place of the item's first word in that text), each once and in order."""
         out = [np.zeros((0, 3), np.int64)]
-        for mask in self.masks:
-            at, found = _seed_hashes(words, hashes, mask)
-            low = np.searchsorted(self.seed, found)
-            hit = np.flatnonzero(self.seed[np.minimum(low, len(self.seed) - 1)] == found)
-            low, at = low[hit], at[hit]
-            count = np.searchsorted(self.seed, found[hit], "right") - low
-            step = np.arange(int(count.sum())) - np.repeat(np.cumsum(count) - count, count)
-            place = self.at[np.repeat(low, count) + step]
-            item, text = self.words.text[place], words.text[np.repeat(at, count)]
-            offset = np.repeat(at, count) - words.first[text] - (place - self.words.first[item])
-            out.append(np.stack([text, item, offset], axis=1))
-        rows = np.unique(np.concatenate(out), axis=0)
-        again = (rows[1:, :2] == rows[:-1, :2]).all(axis=1) & self.short[rows[1:, 1]]
-        return np.delete(rows, np.flatnonzero(again) + 1, axis=0)
+        for mask, (seed, seed_before, place) in self.seeds.items():
+            at, found, before = _seed_hashes(words, hashes, mask)
+            low = np.searchsorted(seed, found)
+            hit = np.flatnonzero(seed[np.minimum(low, len(seed) - 1)] == found) if len(seed) else low[:0]
+            low, at, before, high = low[hit], at[hit], before[hit], np.searchsorted(seed, found[hit], "right")
+            # Where the seeds one word before are equal too, that place has led to the same offset.
+            skip, skip_end = _equal_range(seed_before, low, high, before)
+            for begin, end in ((low, skip), (skip_end, high)):
+                count = end - begin
+                step = np.arange(int(count.sum())) - np.repeat(np.cumsum(count) - count, count)
+                first = place[np.repeat(begin, count) + step]
+                item, text = self.words.text[first], words.text[np.repeat(at, count)]
+                offset = np.repeat(at, count) - words.first[text] - (first - self.words.first[item])
+                out.append(np.stack([text, item, offset], axis=1))
+        rows = np.concatenate(out)
+        rows = rows[np.lexsort(rows.T[::-1])]
+        return rows[np.append(True, (rows[1:] != rows[:-1]).any(axis=1))[: len(rows)]]
+
+
+def _equal_range(values: np.ndarray, low: np.ndarray, high: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where in ``values[low:high]``, sorted within each such range, the wanted value begins and ends; 0 is never found."""
+    ends = []
+    for after in (False, True):
+        begin, end = low.copy(), high.copy()
+        while (open_ := begin < end).any():
+            middle = (begin + end) // 2
+            value = values[np.minimum(middle, len(values) - 1)]
+            right = open_ & ((value <= wanted) if after else (value < wanted))
+            begin, end = np.where(right, middle + 1, begin), np.where(open_ & ~right, middle, end)
+        ends.append(begin)
+    return ends[0], np.where(wanted == 0, ends[0], ends[1])
 
 
 def _agreement(same: np.ndarray, least: int, percent: int) -> tuple[int, int] | None:
@@ -173,19 +206,50 @@ def contaminated_passages(
 
 def _found(items: _Items, rows: pa.RecordBatch, min_words: int, percent: int) -> list[tuple[int, int, int, int, int]]:
     words, hashes = _read(rows.column("text"))
-    best: dict[tuple[int, int], tuple[int, int, int]] = {}
-    for text, item, offset in items.hits(words, hashes).tolist():
+    hits = items.hits(words, hashes)
+    if not len(hits):
+        return []
+    out = []
+    for group in np.split(hits, np.flatnonzero((hits[1:, :2] != hits[:-1, :2]).any(axis=1)) + 1):
+        text, item = group[0, :2].tolist()
         own = items.hashes[items.words.first[item] : items.words.first[item + 1]]
         theirs = hashes[words.first[text] : words.first[text + 1]]
-        first, stop = max(offset, 0), min(offset + len(own), len(theirs))
-        same = own[first - offset : stop - offset] == theirs[first:stop]
-        stretch = _agreement(same, min(min_words, len(own)), percent)
-        if stretch:
-            begin, end = stretch
-            equal = int(same[begin:end].sum())
-            if best.get((text, item), (0, 0, 0))[2] < equal:
-                best[text, item] = (first + begin, end - begin, equal)
-    return [(*key, *value) for key, value in sorted(best.items())]
+        best = _best_stretch(own, theirs, group[:, 2], min(min_words, len(own)), percent)
+        if best:
+            out.append((text, item, *best))
+    return out
+
+
+def _best_stretch(
+    own: np.ndarray, theirs: np.ndarray, offsets: np.ndarray, least: int, percent: int
+) -> tuple[int, int, int] | None:
+    """(first word, words, equal words) of the stretch with the most equal words, the first of several such."""
+    # Any stretch that counts has more equal words than this.
+    best, most = None, -(-percent * least // 100) - 1
+    lot = max(1, COMPARED // len(own))
+    for start in range(0, len(offsets), lot):
+        some = offsets[start : start + lot]
+        if len(offsets) > 1:
+            place = some[:, None] + np.arange(len(own))
+            inside = (place >= 0) & (place < len(theirs))
+            equal = (inside & (theirs[np.clip(place, 0, len(theirs) - 1)] == own)).sum(axis=1)
+        else:
+            equal = np.array([len(own)])
+        while len(some):
+            # No stretch has more equal words than its whole offset.
+            more = np.flatnonzero(equal > most)
+            if not len(more):
+                break
+            offset = int(some[more[0]])
+            some, equal = some[more[0] + 1 :], equal[more[0] + 1 :]
+            first, stop = max(offset, 0), min(offset + len(own), len(theirs))
+            same = own[first - offset : stop - offset] == theirs[first:stop]
+            stretch = _agreement(same, least, percent)
+            if stretch and int(same[slice(*stretch)].sum()) > most:
+                begin, end = stretch
+                most = int(same[begin:end].sum())
+                best = first + begin, end - begin, most
+    return best
 
 
 def _blocks(benchmark: DataFrame) -> Iterator[tuple[list, list]]:
@@ -202,8 +266,9 @@ def _blocks(benchmark: DataFrame) -> Iterator[tuple[list, list]]:
         yield ids, texts
 
 
-def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs``, all columns, that hold no passage of a test item."""
+def without_contaminated(docs: DataFrame, benchmark: DataFrame, least_words: int = REMOVE_WORDS) -> DataFrame:
+    """The rows of ``docs``, all columns, that hold no passage of a test item of ``least_words`` or more words."""
     # Ids may be missing or stand for several texts, so rows are told apart by id and text.
-    found = contaminated_passages(docs.select(row_key().alias("doc_id"), "text"), benchmark)
-    return docs.join(found.select(F.col("doc_id").alias("_key")).distinct(), row_key() == F.col("_key"), "left_anti")
+    items = benchmark.where(F.regexp_count("text", F.lit(WORD)) >= least_words)
+    found = contaminated_passages(docs.select(row_key().alias("doc_id"), "text"), items)
+    return keyed(docs).join(found.select(F.col("doc_id").alias("key")).distinct(), "key", "left_anti").select("doc.*")

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from utxo_spark.llm import count_min
 from utxo_spark.llm.near_signatures import FEW, SPARE, shingle_sets, signatures
-from utxo_spark.llm.shared import merge_all, row_key, stage
+from utxo_spark.llm.shared import keyed, merge_all, row_key, stage
 from utxo_spark.llm.words import mix, slices
 from utxo_spark.operators.clusters import connected_components
 
@@ -216,15 +216,13 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """
     # Ids may be missing or stand for several texts, so rows are told apart by id and text.
     groups = stage(near_duplicate_groups(docs.select(row_key().alias("doc_id"), "text")), "near-components")
-    gone = groups.where("doc_id != component_id").select(F.col("doc_id").alias("_key")).distinct()
-    again = groups.groupBy(F.col("doc_id").alias("_key")).count().where("count > 1").select("_key")
-    same = row_key() == F.col("_key")
-    left = docs.join(gone, same, "left_anti")
+    gone = groups.where("doc_id != component_id").select(F.col("doc_id").alias("key")).distinct()
+    again = groups.groupBy(F.col("doc_id").alias("key")).count().where("count > 1").select("key")
+    left = keyed(docs).join(gone, "key", "left_anti")
     # Rows that occur more than once are few; only their texts are shuffled.
     again = stage(again, "near-repeated-rows")
-    return left.join(again, same, "left_anti").unionByName(
-        left.join(again, same, "left_semi").dropDuplicates(["doc_id", "text"])
-    )
+    once = left.join(again, "key", "left_anti").unionByName(left.join(again, "key", "left_semi").dropDuplicates(["key"]))
+    return once.select("doc.*")
 
 
 def _groups(links: DataFrame) -> DataFrame:

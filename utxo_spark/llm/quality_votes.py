@@ -134,4 +134,6 @@ def with_quality(docs: DataFrame, labels: DataFrame, least: float, sample_rows:
         for rows in slices(batches):
             yield rows.filter(pa.array(_scores(voters.value, rows.column("text")) >= least))
 
-    return docs.mapInArrow(run, docs.schema)
+    # Arrow functions take no column whose name has a dot.
+    plain = docs.toDF(*(name if name == "text" else f"column {i}" for i, name in enumerate(docs.columns)))
+    return plain.mapInArrow(run, plain.schema).toDF(*docs.columns)

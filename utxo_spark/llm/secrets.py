@@ -149,7 +149,7 @@ def redacted(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
 
     def step(state: Column, s: Column) -> Column:
         new = s["start"] >= state["at"]
-        gap = F.substr(F.col("text"), state["at"] + 1, s["start"] - state["at"])
+        gap = F.substr(F.col("doc.text"), state["at"] + 1, s["start"] - state["at"])
         return F.struct(
             F.greatest(state["at"], s["end"]).alias("at"),
             F.when(new, F.concat(state["out"], gap, F.lit(mask))).otherwise(state["out"]).alias("out"),
@@ -158,9 +158,11 @@ def redacted(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
     def rest(state: Column) -> Column:
-        return F.concat(state["out"], F.substr(F.col("text"), state["at"] + 1))
+        return F.concat(state["out"], F.substr(F.col("doc.text"), state["at"] + 1))
 
-    text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(F.aggregate("_spans", start, step, rest))
-    found = found.select(F.col("key").alias("_key"), F.col("spans").alias("_spans"))
-    masked = suspects.join(found, _key() == F.col("_key"), "left").withColumn("text", text).select(docs.columns)
+    text = F.when(F.col("spans").isNull(), F.col("doc.text")).otherwise(F.aggregate("spans", start, step, rest))
+    # Each row is kept whole, so that no name of its columns meets one of the join.
+    masked = suspects.select(_key().alias("key"), F.struct("*").alias("doc")).join(found, "key", "left")
+    columns = (text if name == "text" else F.col("doc").getField(name) for name in docs.columns)
+    masked = masked.select(*(column.alias(name) for column, name in zip(columns, docs.columns, strict=True)))
     return docs.where(~suspect).unionByName(masked)

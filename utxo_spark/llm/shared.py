@@ -34,6 +34,11 @@ def row_key() -> Column:
     return F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id"), digest)
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """(key, doc): each row of ``docs`` whole, so that no name of its columns meets one of a join, with its row_key."""
+    return docs.select(row_key().alias("key"), F.struct("*").alias("doc"))
+
+
 def merge_all(parts: DataFrame, merge: Callable[[bytes, bytes], bytes], fan_in: int = 16) -> bytes | None:
     """Merge the one binary value that each partition holds, in a tree, so that
     neither a task nor the driver meets more than about ``fan_in`` of them."""
