@@ -12,6 +12,7 @@ from decimal import Decimal
 
 import pytest
 
+from utxo_spark.operators import audit as au
 from utxo_spark.operators import chain as ch
 from utxo_spark.operators import flatten as fl
 from utxo_spark.operators import walk as wk
@@ -224,6 +225,16 @@ def test_fetch_through_a_transport(spark):
     assert bd.quarantine_block_docs(docs).count() == 0
 
 
+def test_deliveries_without_a_peer_are_counted(spark):
+    docs = spark.createDataFrame([("a", 1), (None, 2), (None, 3)], "peer string, delivery_id long")
+    verdicts = spark.createDataFrame(
+        [("a", 1, None, "x"), (None, 2, None, "x"), (None, 3, "json", None)], "peer string, delivery_id long, reason string, hash string"
+    )
+    canonical = spark.createDataFrame([("x", 2)], "hash string, delivery_id long")
+    got = {r.peer: tuple(r)[1:] for r in au.delivery_quality_by_peer(docs, verdicts, canonical).collect()}
+    assert got == {"a": (1, 1, 0, 1, 0, 1, 0), None: (2, 2, 1, 1, 1, 0, 0)}
+
+
 def test_tip_and_identity(spark):
     t0 = datetime(2026, 1, 1)
     readings = spark.createDataFrame(
@@ -289,3 +300,33 @@ def test_sync_fails_on_an_absent_block(spark, data_dir, scratch_dir):
     replies = spark.createDataFrame([(1, best + 1, "getblockhash", 7, None, 200, body, t0)], fe.REPLY_SCHEMA)
     with pytest.raises(sy.AbsentBlock):
         sy.sync_from_node(spark, docs, replies, readings, None, os.path.join(scratch_dir, "index"), "t")
+
+
+def test_sync_indexes_the_stable_blocks_that_a_node_serves(spark, scratch_dir):
+    import os
+
+    from utxo_spark.plans import sync as sy
+
+    def block(height):
+        made = json.loads(doc())
+        made["hash"], made["height"] = f"{height:064x}", height
+        made["previousblockhash"] = f"{height - 1:064x}"
+        made.pop("nextblockhash", None)
+        made["tx"] = [{**tx, "hash": f"{100 * height + i:064x}", "txid": f"{100 * height + i:064x}"} for i, tx in enumerate(made["tx"])]
+        return made
+
+    t0 = datetime(2026, 1, 1)
+    landed = [(height, t0, "n1", json.dumps(block(height))) for height in (1, 2)]
+    docs = spark.createDataFrame(landed, "delivery_id bigint, landed_at timestamp, peer string, doc string")
+    readings = spark.createDataFrame(
+        [(1, "n1", t0, 7, None)], "reading_id bigint, node string, read_at timestamp, tip_height bigint, tip_hash string"
+    )
+    node = RecordedNode({height: block(height) for height in range(3, 8)})
+    fe.fetch_blocks(spark.range(3, 8).toDF("height"), node, partitions=2).write.parquet(f"{scratch_dir}/replies")
+    replies = spark.read.parquet(f"{scratch_dir}/replies")
+    path = os.path.join(scratch_dir, "index")
+    report = sy.sync_from_node(spark, docs, replies, readings, None, path, "t", start=1).collect()
+    # The tip is 7, so blocks up to 4 are stable.
+    assert sorted(map(tuple, report)) == [(height, "new", "ok", f"{height:064x}", True) for height in (3, 4)]
+    stored = spark.read.parquet(f"{path}/blocks").select("height", "hash").collect()
+    assert sorted(map(tuple, stored)) == [(height, f"{height:064x}") for height in (1, 2, 3, 4)]
