@@ -68,6 +68,15 @@ def test_changes_of_a_table(spark):
     assert back == {("a:t:0", "added", 1), ("b:t:0", "changed", 1), ("b:t:0", "removed", 1)}
 
 
+def test_keys_are_made_only_for_rows_that_differ(spark):
+    old = spark.createDataFrame([("a", 1), ("b", 1)], "address string, count_history_confirmed int")
+    new = spark.createDataFrame([("a", 1), ("b", 2)], "address string, count_history_confirmed int")
+    changes = diff.table_diff(old, new, "stats")
+    # The digests of rows that differ are sent to the tables, so that no other row's key is shuffled.
+    assert "BroadcastHashJoin" in changes._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in changes.collect()] == [("stats", "b", "changed", 1)]
+
+
 def test_versions_differ_by_the_blocks_that_landed_since(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     got = jobs.index_diff(spark, folder, datetime(1970, 1, 2))

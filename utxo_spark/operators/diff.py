@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from utxo_spark.sources import store as st
+
 KEYS = {
     "blocks": ["height"],
     "txs": ["block_height", "index"],
@@ -32,10 +34,10 @@ def _key(table: str) -> Column:
     )
 
 
-def _counted(df: DataFrame, table: str, old: int) -> DataFrame:
-    """(key, digest of the whole row, 1 in the column of its version): rows are shuffled as digests, not in full."""
+def _digested(df: DataFrame, *columns: Column) -> DataFrame:
+    """The digest of each whole row, 16 bytes, beside the given columns."""
     row = F.sha2(F.to_json(F.struct(*sorted(df.columns))), 256)
-    return df.select(_key(table).alias("key"), row.alias("row"), F.lit(old).alias("old"), F.lit(1 - old).alias("new"))
+    return df.select(F.unhex(F.substring(row, 1, 32)).alias("row"), *columns)
 
 
 def table_diff(old: DataFrame, new: DataFrame, table: str) -> DataFrame:
@@ -43,16 +45,17 @@ def table_diff(old: DataFrame, new: DataFrame, table: str) -> DataFrame:
 
     Equal rows cancel one by one. Of a key's other rows, as many as both
     versions have are changed; the surplus is removed or added.
+
+    All rows are shuffled as digests alone. Keys are made only for rows that did
+    not cancel, whose digests are written first, so that a few of them are sent to the tables.
     """
-    surplus = F.sum("old") - F.sum("new")
-    left = (
-        _counted(old, table, 1)
-        .unionByName(_counted(new, table, 0))
-        .groupBy("key", "row")
-        .agg(surplus.alias("surplus"))
-        .where("surplus != 0")
-        .groupBy("key")
-        .agg(F.sum(F.greatest("surplus", F.lit(0))).alias("old"), F.sum(F.greatest(-F.col("surplus"), F.lit(0))).alias("new"))
+    counted = _digested(old, F.lit(1).alias("n")).unionByName(_digested(new, F.lit(-1).alias("n")))
+    surplus = counted.groupBy("row").agg(F.sum("n").alias("surplus")).where("surplus != 0")
+    surplus = st.staged(old.sparkSession, {table: surplus}, "differing")[table]
+    key = _key(table).alias("key")
+    keyed = _digested(old, key).unionByName(_digested(new, key)).join(surplus, "row").distinct()
+    left = keyed.groupBy("key").agg(
+        F.sum(F.greatest("surplus", F.lit(0))).alias("old"), F.sum(F.greatest(-F.col("surplus"), F.lit(0))).alias("new")
     )
     both = F.least("old", "new")
     kinds = {"changed": both, "removed": F.col("old") - both, "added": F.col("new") - both}
