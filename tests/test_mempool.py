@@ -93,6 +93,28 @@ def test_stats_with_unconfirmed_equal_plain_version(spark, case):
     assert got == dict(expected)
 
 
+def test_changed_rows_of_blocks_are_written_before_they_meet_the_history(spark):
+    # Made-up transactions: a block's input spends output 0 of the live transaction 1, which no block holds.
+    ids, at = [f"{i:064x}" for i in range(3)], datetime(2024, 1, 1)
+    tx = "struct<txid:string,vin:array<struct<coinbase:string,txid:string,vout:bigint>>,vout:array<struct<value:decimal(30,8),addresses:array<string>>>>"
+    live = spark.createDataFrame([(ids[1], at, (ids[1], [], [(Decimal(1), ["a"])]))], f"txid string, first_seen timestamp, tx {tx}")
+    inputs = (
+        "block_height int, txid string, vin int, coinbase binary, output_txid string, output_vout int, tx_index int, time timestamp_ntz"
+    )
+    inputs = spark.createDataFrame([(7, ids[2], 0, None, ids[1], 0, 3, at)], inputs)
+    outputs = "block_height int, txid string, vout int, value decimal(30,0), addresses array<string>"
+    history = "address string, block_height int, txid string, tx_index int, time timestamp_ntz, received decimal(30,0), sent decimal(30,0)"
+    tables = {
+        "history": spark.createDataFrame([("b", 7, ids[2], 3, at, Decimal(9), Decimal(0))], history),
+        "unspent": spark.createDataFrame([], "address string, block_height int, txid string, vout int, value decimal(30,0)"),
+        "stats": spark.createDataFrame([], jobs.STATS_SCHEMA),
+    }
+    laid = mp.index_with_unconfirmed(live, inputs, spark.createDataFrame([], outputs), tables)
+    got = {(r.address, r.block_height, r.txid, int(r.received), int(r.sent)) for r in laid["history"].collect()}
+    assert got == {("b", 7, ids[2], 9, 0), ("a", 7, ids[2], 0, 10**8), ("a", None, ids[1], 10**8, 0)}
+    assert any("/in_block/" in file for file in laid["history"].inputFiles())
+
+
 def test_chains_of_orphans(spark):
     # Made-up transactions: a block spends what 0 spends; 1 to 20 depend on it in a chain. 30 is replaced by 31.
     def txid(i):
