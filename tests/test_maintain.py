@@ -44,6 +44,22 @@ def test_rollback_equals_build_of_prefix(led):
     _same_tables(got, want)
 
 
+def test_rollback_of_the_top_sends_no_history_about(spark, data_dir):
+    led = jobs.ledger(spark, os.path.join(data_dir, "sf0.01"))
+    top = led.canonical.agg(F.max("height")).first()[0]
+    tables = st.staged(spark, led.tables(), "t")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # Small enough for the tables to count as large beside what one removed block reaches.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "60000")
+    try:
+        got = mt.rollback_tables(tables, top)
+        for name, kind in {"history": "LeftAnti", "transactions": "LeftOuter"}.items():
+            plan = got[name]._jdf.queryExecution().executedPlan().toString()
+            assert not [line for line in plan.splitlines() if "SortMergeJoin" in line and kind in line], name
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_append_equals_build_of_union(led):
     heights = sorted(r.height for r in led.canonical.select("height").collect())
     cut = heights[len(heights) // 2]
