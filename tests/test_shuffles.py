@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from utxo_spark.functions.columns import pack_hash, unpack_hash
 from utxo_spark.operators import canonical as can
+from utxo_spark.operators import reads as rd
 
 
 def test_packed_hashes_take_half_the_bytes_and_come_back(spark):
@@ -33,3 +34,17 @@ def test_chosen_documents_are_picked_without_a_shuffle(spark):
         assert sorted(r.height for r in content.collect()) == [1, 2]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_unspent_rows_of_a_busy_address_stay_spread_over_tasks(spark):
+    # Made up for the test: one address with many requests and many unspent rows.
+    keys = spark.range(30).selectExpr("id AS key_id", "'address' AS kind", "' a ' AS key")
+    unspent = spark.range(0, 40, 1, 8).selectExpr("'a' AS address", "1 AS block_height", "'t' AS txid", "int(id) AS vout", "1 AS value")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = rd.address_utxos(unspent, keys).withColumn("task", F.spark_partition_id())
+        per_task = {r.task: r["count"] for r in found.groupBy("task").count().collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert sorted(per_task.values()) == [150] * 8
