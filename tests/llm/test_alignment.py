@@ -87,6 +87,22 @@ def test_equals_whole_texts(spark, monkeypatch):
     assert alignment.aligned(docs.limit(0), *definitions).collect() == []
 
 
+def test_pieces_are_encoded_together():
+    class Counted:
+        def __init__(self, tokenizer):
+            self.tokenizer, self.texts = tokenizer, 0
+
+        def encode_batch_fast(self, texts, **how):
+            self.texts += len(texts)
+            return self.tokenizer.encode_batch_fast(texts, **how)
+
+    known = alignment.Pieces(*_definitions())
+    known.a = Counted(known.a)
+    numbers, _ = known.of([" ".join(f"w{i * n}" for i in range(1000)) for n in range(1, 6)])
+    assert len(numbers) == 5000
+    assert known.a.texts <= len(known.number) / 100
+
+
 def test_numbers_are_minimal_and_perfect():
     for n in (0, 1, 2, 1000):
         keys = np.frombuffer(hashlib.shake_256(b"keys").digest(8 * n), np.int64)

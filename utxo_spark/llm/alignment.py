@@ -28,9 +28,10 @@ import math
 import os
 import pickle
 import re
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, count, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +50,8 @@ BLOCK_PAIRS = 250_000
 REMEMBERED = 4_000_000
 # The first tokenizer's results take about a thousand times as many bytes as pieces.
 LEARNED_AT_ONCE = 30_000
+# Pieces that the first tokenizer gets as one text, as each call costs it more than a short piece does.
+JOINED = 1_000
 # Bits of an id; a pair of ids is one number, the A id first.
 ID_BITS = 20
 
@@ -103,7 +106,8 @@ class Pieces:
         self.forget()
 
     def forget(self) -> None:
-        self.number: dict[str, int] = {}
+        # A piece not met before gets the next number.
+        self.number: defaultdict[str, int] = defaultdict(count().__next__)
         self.letters = 0
         # Tokens in the order of their groups, as places in ``names``.
         self.marked = np.zeros(0, np.int32)
@@ -111,27 +115,40 @@ class Pieces:
         self.counts = np.zeros((5, 0), np.int64)
         self.links = np.zeros(0, np.int64)
 
-    def _given_back(self, text: str, a: list[list[int]], b: list[list[int]]) -> bool:
+    def _given_back(self, text: str, a: np.ndarray, b: np.ndarray) -> bool:
         """Whether the tokens of both kinds have the bytes of the text."""
         raw = text.encode()
-        return raw == b"".join(map(self.bytes_a.__getitem__, chain.from_iterable(a))) == b"".join(
-            map(self.bytes_b.__getitem__, chain.from_iterable(b))
-        )
+        return raw == b"".join(map(self.bytes_a.__getitem__, a.tolist())) == b"".join(map(self.bytes_b.__getitem__, b.tolist()))
+
+    def _first(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The A tokens of all texts, and how many each text has."""
+        # White space at the end of a text would go with the space that begins the next one.
+        apart = [i for i, text in enumerate(texts, 1) if text[-1].isspace()]
+        cuts = sorted({*range(0, len(texts), JOINED), *apart, len(texts)})
+        runs = self.a.encode_batch_fast(["".join(texts[i:j]) for i, j in pairwise(cuts)], add_special_tokens=False)
+        tokens = np.concatenate([np.array(run.ids, np.int64) for run in runs])
+        ends = np.append(0, np.cumsum(self.size_a[tokens]))
+        bounds = np.cumsum([0, *(len(text.encode()) for text in texts)])
+        at = np.searchsorted(ends, bounds)
+        if ends[-1] == bounds[-1] and (ends[at] == bounds).all():
+            return tokens, np.diff(at)
+        each = [x.ids for x in self.a.encode_batch_fast(texts, add_special_tokens=False)]
+        return _flat(each), np.array([*map(len, each)])
 
     def _learn(self, pieces: list[str]) -> None:
         texts = [" " + piece for piece in pieces]
-        a = [x.ids for x in self.a.encode_batch_fast(texts, add_special_tokens=False)]
+        a, n_a = self._first(texts)
         b = self.b.encode(pieces, num_threads=1)
+        b, n_b = _flat(b), np.array([*map(len, b)])
         changed = np.zeros(len(pieces), np.int64)
         if not self._given_back("".join(texts), a, b):
-            for i, text in enumerate(texts):
-                if not self._given_back(text, a[i : i + 1], b[i : i + 1]):
-                    a[i], b[i], changed[i] = [], [], 1
-        n_a, n_b = np.array([*map(len, a)]), np.array([*map(len, b)])
-        a, b = _flat(a), _flat(b)
+            own_a, own_b = (np.split(x, np.cumsum(n)[:-1]) for x, n in ((a, n_a), (b, n_b)))
+            changed[:] = [not self._given_back(*x) for x in zip(texts, own_a, own_b, strict=True)]
+            a, b = (x[np.repeat(changed == 0, n)] for x, n in ((a, n_a), (b, n_b)))
+            n_a, n_b = n_a * (1 - changed), n_b * (1 - changed)
         end_a, end_b = np.cumsum(self.size_a[a]), np.cumsum(self.size_b[b])
         # Each stretch up to the next end of either kind lies in one A and one B token: it is their link.
-        ends = np.union1d(end_a, end_b)
+        ends = _different(np.append(end_a, end_b))
         of_a, of_b = np.searchsorted(end_a, ends), np.searchsorted(end_b, ends)
         both = (end_a[of_a] == ends) & (end_b[of_b] == ends)
         piece = np.repeat(np.arange(len(pieces)), n_a)[of_a]
@@ -142,7 +159,6 @@ class Pieces:
         group = np.append(2 * (np.cumsum(last_a) - last_a), 2 * (np.cumsum(last_b) - last_b) + 1)
         marked = np.append(3 * a + last_a, 3 * b + 2 * last_b)[np.argsort(group, kind="stable")]
         self.marked = np.append(self.marked, marked.astype(np.int32))
-        self.number |= zip(pieces, range(len(self.number), len(self.number) + len(pieces)))
         self.letters += sum(map(len, pieces))
         self.counts = np.hstack([self.counts, [n_a, n_b, n_groups, n_links, changed]])
         self.links = np.append(self.links, a[of_a] << ID_BITS | b[of_b])
@@ -159,10 +175,11 @@ class Pieces:
         cut = [*map(_cut, texts)]
         if self.letters > REMEMBERED:
             self.forget()
-        new = [piece for piece in set(chain.from_iterable(cut)) if piece not in self.number]
+        known = len(self.number)
+        numbers = np.fromiter(map(self.number.__getitem__, chain.from_iterable(cut)), np.int64)
+        new = [*islice(reversed(self.number), len(self.number) - known)][::-1]
         for start in range(0, len(new), LEARNED_AT_ONCE):
             self._learn(new[start : start + LEARNED_AT_ONCE])
-        numbers = np.fromiter(map(self.number.__getitem__, chain.from_iterable(cut)), np.int64)
         return numbers, np.cumsum([0, *map(len, cut)])
 
 
