@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -290,6 +291,16 @@ def test_token_counts_equal_whole_texts_and_are_kept(docs, rows, scratch_dir):
         assert stored.count() == stored.select("digest").distinct().count()
 
 
+def test_quality_is_learned_in_a_task(spark, monkeypatch):
+    # The driver can't decompose a matrix here; tasks run in processes of their own.
+    monkeypatch.setattr(np.linalg, "eigh", None)
+    docs = spark.createDataFrame([(i, "good words here" if i % 2 else "bad bad bad") for i in range(200)], "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 2) as quality")
+    found = quality_votes.quality_scores(docs, labels).collect()
+    assert len(found) == 200
+    assert all((r.score > 0.5) == (r.doc_id % 2 == 1) for r in found)
+
+
 def test_classifiers_on_held_out_documents(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet")

@@ -3,13 +3,15 @@
 A text becomes a latent-semantic vector: counts of its byte pairs, damped and
 weighted by rarity, projected on the leading singular vectors of a bounded
 labelled sample. One more coordinate tells which share of its words repeats the
-word before, which pairs of bytes don't show. The sample's vectors and labels are broadcast. Every document
+word before, which pairs of bytes don't show. One task learns the vectors from the
+sample, so that the driver meets only the result, which is broadcast. Every document
 is compared with all of them by exact cosine, a block of documents at a time,
 and its nearest neighbours vote, each with the weight of its similarity.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,7 +30,7 @@ COLUMNS = 2048
 SHARPNESS = 8
 # Length of the coordinate for repeated words in a text of nothing else; the rest has length 1.
 STUTTER = 2.0
-# Most counts are 0, so the driver gets the sample compressed.
+# Most counts are 0, so the sample is shuffled compressed.
 _CODEC = "zstd"
 
 
@@ -93,16 +95,20 @@ def _fit(docs: DataFrame, labels: DataFrame, sample_rows: int) -> _Voters | None
                 ["doc_id", "label", "counts"],
             )
 
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sample = sorted(row for part in batches for row in zip(*(x.to_pylist() for x in part.columns), strict=True))
+        if not sample:
+            return
+        counts = np.empty((len(sample), COLUMNS + 2), np.float32)
+        for own, (_, _, packed) in zip(counts, sample, strict=True):
+            own[:] = np.frombuffer(pa.decompress(packed, own.nbytes, _CODEC, asbytes=True), np.int32)
+        voters = _Voters(counts, np.array([label for _, label, _ in sample]))
+        yield pa.record_batch([pa.array([pickle.dumps(voters)], pa.binary())], ["voters"])
+
     sample = training_sample(docs, labels, "quality", sample_rows)
-    sample = sorted(sample.mapInArrow(count, "doc_id string, label int, counts binary").collect())
-    if not sample:
-        return None
-    counts = np.empty((len(sample), COLUMNS + 2), np.float32)
-    for own, row in zip(counts, sample, strict=True):
-        own[:] = np.frombuffer(pa.decompress(row.counts, own.nbytes, _CODEC, asbytes=True), np.int32)
-    labels = np.array([row.label for row in sample])
-    del sample
-    return _Voters(counts, labels)
+    sample = sample.mapInArrow(count, "doc_id string, label int, counts binary").repartition(1)
+    found = sample.mapInArrow(learn, "voters binary").collect()
+    return pickle.loads(found[0].voters) if found else None
 
 
 def _scores(voters: _Voters | None, texts: pa.Array) -> np.ndarray:
